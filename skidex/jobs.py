@@ -253,3 +253,143 @@ def search_short(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_with_fallback(TB.catalog_features(spark, data_dir), "velmora")
+
+
+# ------------------------------------------------------------------------ postings and caches
+
+def token_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    built = PO.token_postings_build(TB.catalog_features(spark, data_dir))
+    return PO.write_postings(built, S.work_dir(spark, "token-postings"), "token")
+
+
+def trigram_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    built = PO.trigram_postings_build(TB.catalog_features(spark, data_dir))
+    return PO.write_postings(built, S.work_dir(spark, "trigram-postings"), "trigram")
+
+
+def token_postings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    postings = token_postings_build(spark, data_dir)
+    return PO.token_postings_search(*_req_cat(spark, data_dir), postings)
+
+
+def trigram_postings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    trigrams = trigram_postings_build(spark, data_dir)
+    return PO.trigram_postings_search(*_req_cat(spark, data_dir), trigrams)
+
+
+def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    from skidex.operators import reports as R
+    return R.token_document_frequency(PO.token_postings_build(TB.catalog_features(spark, data_dir)))
+
+
+def short_prefix_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.plans import caches as CA
+    cache = CA.short_prefix_cache(TB.catalog_features(spark, data_dir))
+    return CA.write_cache(cache, S.work_dir(spark, "short-prefix-cache"), "prefix")
+
+
+def search_popular_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.plans import caches as CA
+    cache = CA.search_popular_cache(*_req_cat(spark, data_dir))
+    return CA.write_cache(cache, S.work_dir(spark, "popular-cache"), "q")
+
+
+# ------------------------------------------------------------------------ reports
+
+def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    lines, files, import_id = _import(spark, data_dir)
+    return R.catalog_change_report(TB.catalog_features(spark, data_dir), lines, files, import_id)
+
+
+def late_file_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    lines, files, import_id = _import(spark, data_dir)
+    return R.late_file_overwrites(lines, files, import_id)
+
+
+def duplicate_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.duplicate_feature_versions(TB.feature_lines(spark, data_dir))
+
+
+def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.import_file_report(TB.feature_lines(spark, data_dir), TB.feature_files(spark, data_dir))
+
+
+def shared_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.shared_source_ids(TB.catalog_links(spark, data_dir))
+
+
+def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.orphan_links(TB.catalog_links(spark, data_dir), TB.catalog_features(spark, data_dir)).select(*C.LINK_COLUMNS)
+
+
+def parent_area_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.parent_area_children(TB.catalog_features(spark, data_dir))
+
+
+def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.unresolved_parents(TB.catalog_features(spark, data_dir))
+
+
+def rank_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.rank_by_type(TB.catalog_features(spark, data_dir))
+
+
+def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.name_collisions(TB.catalog_features(spark, data_dir))
+
+
+def search_zero_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.search_zero_results(*_req_cat(spark, data_dir))
+
+
+def search_result_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.search_result_exposure(Q.search_batch(*_req_cat(spark, data_dir)))
+
+
+def query_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.query_popularity(TB.search_requests(spark, data_dir))
+
+
+# ------------------------------------------------------------------------ approximate
+
+def approx_distinct_queries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import sketches as K
+    return K.approx_distinct_queries_daily(TB.search_requests(spark, data_dir))
+
+
+def approx_heavy_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import sketches as K
+    return K.approx_heavy_queries(TB.search_requests(spark, data_dir))
+
+
+def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import sketches as K
+    return K.approx_rank_quantiles(TB.catalog_features(spark, data_dir))
+
+
+def approx_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import postings as PO
+    from skidex.operators import sketches as K
+    return K.approx_token_frequency(PO.token_postings_build(TB.catalog_features(spark, data_dir)))
+
+
+def source_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import graph as GR
+    return GR.source_id_clusters(TB.catalog_links(spark, data_dir))
