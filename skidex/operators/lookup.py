@@ -114,3 +114,74 @@ def link_check(requests: DataFrame, catalog: DataFrame, links: DataFrame,
 
 def lookup_outcome_summary(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy("entity_type", "status").agg(F.count(F.lit(1)).alias("n_requests"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+# Brute-force statements of the same results over the input tables, used by the tests.
+
+_NS_SQL = ("CASE {x} WHEN 'catalog' THEN 'catalog' WHEN 'trailatlas_org' THEN 'trailatlas.org' "
+           "WHEN 'openstreetmap' THEN 'openstreetmap' END")
+
+ENTITY_TYPE_MAP_SQL = f"""
+SELECT request_id, {_NS_SQL.format(x='entity_type')} AS source_type,
+       {_NS_SQL.format(x='entity_type')} IS NOT NULL AS known
+FROM lookup_requests
+"""
+
+FEATURE_EXISTS_SQL = """
+SELECT r.request_id, EXISTS (SELECT 1 FROM catalog_features c WHERE c.id = r.entity_id) AS "exists"
+FROM lookup_requests r WHERE r.entity_id IS NOT NULL
+"""
+
+FEATURE_GET_SQL = """
+SELECT r.request_id, CASE WHEN c.id IS NULL THEN 'not_found' ELSE 'found' END AS status,
+       c.type, c.properties_json, c.geometry_json
+FROM lookup_requests r LEFT JOIN catalog_features c ON c.id = r.entity_id
+WHERE r.route = 'features' AND (r.entity_type IS NULL OR r.entity_type = 'catalog')
+"""
+
+FEATURE_BY_SOURCE_SQL = f"""
+WITH r AS (
+  SELECT request_id, entity_id, {_NS_SQL.format(x='entity_type')} AS st FROM lookup_requests
+  WHERE route = 'features' AND entity_type IN ('trailatlas_org', 'openstreetmap'))
+SELECT r.request_id, min(l.feature_id) AS feature_id, count(DISTINCT l.feature_id) AS n_matches
+FROM r LEFT JOIN (SELECT l.* FROM catalog_links l JOIN catalog_features c ON c.id = l.feature_id) l
+  ON l.source_type = r.st AND l.source_id = r.entity_id
+GROUP BY r.request_id
+"""
+
+ENTITY_RESOLVE_SQL = f"""
+WITH r AS (
+  SELECT request_id, entity_type, entity_id,
+         {_NS_SQL.format(x="coalesce(entity_type, 'catalog')")} AS st
+  FROM lookup_requests WHERE route = 'features'),
+hit AS (
+  SELECT r.request_id,
+         CASE WHEN r.st = 'catalog' THEN (SELECT c.id FROM catalog_features c WHERE c.id = r.entity_id)
+              ELSE (SELECT min(l.feature_id) FROM catalog_links l JOIN catalog_features c ON c.id = l.feature_id
+                    WHERE l.source_type = r.st AND l.source_id = r.entity_id) END AS fid,
+         r.st
+  FROM r)
+SELECT h.request_id,
+       CASE WHEN h.st IS NULL THEN 'unknown_type' WHEN h.fid IS NOT NULL THEN 'found' ELSE 'not_found' END AS status,
+       CASE WHEN h.st IS NOT NULL THEN h.fid END AS feature_id,
+       CASE WHEN h.st IS NOT NULL THEN c.type END AS type
+FROM hit h LEFT JOIN catalog_features c ON c.id = h.fid
+"""
+
+LINK_CHECK_SQL = """
+SELECT r.request_id,
+  CASE WHEN coalesce(r.entity_type, 'catalog') IN ('trailatlas_org', 'openstreetmap') THEN
+         EXISTS (SELECT 1 FROM catalog_links l JOIN catalog_features c ON c.id = l.feature_id
+                 WHERE l.source_type = CASE r.entity_type WHEN 'trailatlas_org' THEN 'trailatlas.org'
+                                                          ELSE 'openstreetmap' END
+                   AND l.source_id = r.entity_id)
+       ELSE EXISTS (SELECT 1 FROM catalog_features c WHERE c.id = r.entity_id) END AS "exists"
+FROM lookup_requests r WHERE r.route = 'index' AND r.entity_id IS NOT NULL
+"""
+
+LOOKUP_OUTCOME_SUMMARY_SQL = f"""
+WITH o AS ({ENTITY_RESOLVE_SQL}),
+t AS (SELECT o.status, r.entity_type FROM o JOIN lookup_requests r USING (request_id))
+SELECT entity_type, status, count(*) AS n_requests FROM t GROUP BY entity_type, status
+"""
