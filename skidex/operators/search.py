@@ -36,7 +36,7 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     q = T.normalize_query(F.col("query_text"))
     return (reqs.select("request_id", q.alias("q"))
             .select("request_id", "q",
-                    F.coalesce(T.words(F.col("q")), F.array().cast("array<string>")).alias("terms"),
+                    T.words(F.col("q")).alias("terms"),
                     F.length("q").cast("int").alias("n_chars"),
                     T.query_path(F.col("q")).alias("path")))
 
@@ -310,3 +310,81 @@ def search_short(catalog: DataFrame, text: str = "ve", k: int = S.DEFAULT_K) ->
 
 def search_with_fallback(catalog: DataFrame, text: str = "velmora", k: int = S.DEFAULT_K) -> DataFrame:
     return search_one(catalog, text, k, allow_fallback=True)
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+# Brute-force statements over the input tables (every distinct query against every feature),
+# used by the tests to check the postings-based plans.
+
+from skidex.functions import reference_sql as RS  # noqa: E402
+
+_QUERIES_SQL = f"""
+queries AS (
+  SELECT request_id, q, {RS.words('q')} AS terms, length(q) AS n_chars
+  FROM (SELECT request_id, {RS.norm('any_value(query_text)')} AS q FROM search_requests GROUP BY request_id)
+  WHERE q IS NOT NULL AND q <> ''),
+distinct_q AS (SELECT DISTINCT q, terms, n_chars FROM queries),
+features AS (
+  SELECT id, type, {RS.json_str('properties_json', '$.name')} AS name,
+         {RS.lower_(RS.json_str('properties_json', '$.name'))} AS name_l,
+         {RS.lower_('searchable_text')} AS text_l,
+         coalesce(tokens, {RS.tokenize('searchable_text')}) AS toks, rank
+  FROM catalog_features WHERE type <> 'spot'),
+pairs AS (
+  SELECT d.q, f.*,
+         len(d.terms) > 0 AND len(list_filter(d.terms, lambda t: len(list_filter(f.toks,
+             lambda k: starts_with(k, t))) = 0)) = 0 AS is_prefix,
+         d.n_chars >= 3 AND f.text_l LIKE '%' || d.q || '%' AS is_substring
+  FROM distinct_q d, features f),
+hits AS (
+  SELECT *, CASE WHEN is_prefix THEN 20 ELSE 0 END AS bonus,
+         {RS.name_score('name_l', 'q')} AS name_score
+  FROM pairs WHERE is_prefix OR is_substring),
+scored AS (
+  SELECT *, round(10 * {RS.type_score('type')} + name_score + bonus + rank, 6) AS score FROM hits)
+"""
+
+PREFIX_MATCH_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id FROM queries r JOIN scored s USING (q) WHERE s.is_prefix
+"""
+
+SUBSTRING_MATCH_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id FROM queries r JOIN scored s USING (q) WHERE s.is_substring
+"""
+
+FALLBACK_ONLY_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id FROM queries r JOIN scored s USING (q)
+WHERE s.is_substring AND NOT s.is_prefix
+"""
+
+TIER_UNION_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id, s.bonus FROM queries r JOIN scored s USING (q)
+"""
+
+NAME_SCORE_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id, s.name_score FROM queries r JOIN scored s USING (q)
+"""
+
+RELEVANCE_SCORE_SQL = f"""WITH {_QUERIES_SQL}
+SELECT r.request_id, s.id AS feature_id, s.score FROM queries r JOIN scored s USING (q)
+"""
+
+SEARCH_BATCH_SQL = f"""WITH {_QUERIES_SQL},
+top AS (
+  SELECT q, id, type, name, score,
+         row_number() OVER (PARTITION BY q ORDER BY score DESC, id ASC) AS position
+  FROM scored)
+SELECT r.request_id, CAST(t.position AS INTEGER) AS position, t.id AS feature_id, t.type, t.name, t.score
+FROM queries r JOIN top t USING (q) WHERE t.position <= 10
+"""
+
+SEARCH_TOP_K_SQL = f"""WITH b AS ({SEARCH_BATCH_SQL})
+SELECT request_id, position, feature_id, score FROM b
+"""
+
+QUERY_NORMALIZE_SQL = f"""
+SELECT request_id, q, CASE WHEN q IS NULL THEN NULL ELSE {RS.words('q')} END AS terms,
+       CAST(length(q) AS INTEGER) AS n_chars,
+       CASE WHEN q IS NULL OR q = '' THEN 'blank' WHEN length(q) < 3 THEN 'short' ELSE 'long' END AS path
+FROM (SELECT request_id, {RS.norm('any_value(query_text)')} AS q FROM search_requests GROUP BY request_id)
+"""
