@@ -18,6 +18,19 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def materialize(df, name: str, value: Column, finish=None):
+    """Add column ``name`` = ``finish(value)`` computed once per row.
+
+    ``explode`` of a one-element array acts as an optimization barrier: filters on the new
+    column stay above the generator instead of being inlined (and recomputed per reference)
+    into predicates pushed towards the scan.
+    """
+    wrapped = F.array(value)
+    if finish is not None:
+        wrapped = F.transform(wrapped, finish)
+    return df.select("*", F.explode(wrapped).alias(name))
+
+
 def at(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (SQL NULL when absent)."""
     return F.try_variant_get(v, path, "variant")

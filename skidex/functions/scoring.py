@@ -36,8 +36,8 @@ def name_score(lower_name: Column, q: Column) -> Column:
     contains it (% and _ are wildcards), else 0; a null name scores 0."""
     return (F.when(lower_name.isNull(), F.lit(0))
             .when(lower_name == q, F.lit(3))
-            .when(F.like(lower_name, T.starts_pattern(q)), F.lit(2))
-            .when(F.like(lower_name, T.contains_pattern(q)), F.lit(1))
+            .when(T.matches_prefix(lower_name, q), F.lit(2))
+            .when(T.matches_contains(lower_name, q), F.lit(1))
             .otherwise(F.lit(0))).cast("int")
 
 

@@ -108,6 +108,24 @@ def starts_pattern(q: Column) -> Column:
     return F.concat(like_literal(q), F.lit("%"))
 
 
+def has_wildcard(q: Column) -> Column:
+    return (F.instr(q, "%") > 0) | (F.instr(q, "_") > 0)
+
+
+def matches_contains(text: Column, q: Column) -> Column:
+    """``text`` contains ``q`` where % and _ in q are wildcards.
+
+    Texts without wildcards use a plain substring test; only wildcard queries pay for LIKE,
+    whose pattern is compiled per row when it is not a constant.
+    """
+    return F.when(has_wildcard(q), F.like(text, contains_pattern(q))).otherwise(text.contains(q))
+
+
+def matches_prefix(text: Column, q: Column) -> Column:
+    """``text`` starts with ``q`` where % and _ in q are wildcards."""
+    return F.when(has_wildcard(q), F.like(text, starts_pattern(q))).otherwise(text.startswith(q))
+
+
 def literal_runs(q: Column) -> Column:
     """The literal pieces of a query between its % and _ wildcards (empty pieces dropped)."""
     return F.filter(F.split(q, "[%_]"), lambda run: F.length(run) > 0)

@@ -215,36 +215,60 @@ def _req_cat(spark, data_dir):
     return TB.search_requests(spark, data_dir), TB.catalog_features(spark, data_dir)
 
 
+_INDEXES: dict = {}
+
+
+def search_index(spark: SparkSession, data_dir: str):
+    """The written search index of a folder's catalog, built once per session and folder."""
+    from skidex.operators import index as X
+    key = (id(spark), data_dir)
+    if key not in _INDEXES:
+        _INDEXES[key] = X.build_and_write(TB.catalog_features(spark, data_dir), S.work_dir(spark, "search-index"))
+    return _INDEXES[key]
+
+
+def _searched(spark, data_dir):
+    return TB.search_requests(spark, data_dir), TB.catalog_features(spark, data_dir), search_index(spark, data_dir)
+
+
 def prefix_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.prefix_match(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.prefix_match(requests, catalog, index=index)
 
 
 def substring_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.substring_match(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.substring_match(requests, catalog, index=index)
 
 
 def fallback_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.fallback_only(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.fallback_only(requests, catalog, index=index)
 
 
 def tier_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.tier_union(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.tier_union(requests, catalog, index=index)
 
 
 def name_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.name_scores(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.name_scores(requests, catalog, index=index)
 
 
 def relevance_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.relevance_score(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.relevance_score(requests, catalog, index=index)
 
 
 def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.search_top_k(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.search_top_k(requests, catalog, index=index)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.search_batch(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return Q.search_batch(requests, catalog, index=index)
 
 
 def search_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,12 +378,14 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_zero_results(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.operators import reports as R
-    return R.search_zero_results(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    return R.search_zero_results(requests, catalog, index)
 
 
 def search_result_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.operators import reports as R
-    return R.search_result_exposure(Q.search_batch(*_req_cat(spark, data_dir)))
+    requests, catalog, index = _searched(spark, data_dir)
+    return R.search_result_exposure(Q.search_batch(requests, catalog, index=index))
 
 
 def query_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,14 @@ SOURCE_TYPE_TOO_LONG = "source_type_too_long"
 
 
 def with_doc(lines: DataFrame, text_col: str = "feature_json") -> DataFrame:
-    """Add ``doc``: the element parsed to VARIANT, NULL unless it is a JSON object."""
-    parsed = lines.withColumn("_parsed", J.parse(F.col(text_col)))
-    return parsed.withColumn("doc", F.when(J.is_object(F.col("_parsed")), F.col("_parsed"))).drop("_parsed")
+    """Add ``doc``: the element parsed to VARIANT, NULL unless it is a JSON object.
+
+    The parse runs inside a one-row generator.  Catalyst inlines a projected column into
+    every filter pushed below it, which would re-parse the text once per field a filter
+    reads; a generator's output is computed exactly once per row.
+    """
+    return J.materialize(lines, "doc", J.parse(F.col(text_col)),
+                         lambda v: F.when(J.is_object(v), v))
 
 
 def props_of(doc: Column) -> Column:

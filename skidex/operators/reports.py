@@ -134,11 +134,9 @@ def token_document_frequency(postings: DataFrame) -> DataFrame:
     return postings.groupBy("token").agg(F.countDistinct("feature_id").alias("n_features"))
 
 
-def search_zero_results(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def search_zero_results(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
     """Normalized texts with no match at all, with how many requests asked them."""
-    normalized = Q.normalize_requests(requests)
-    queries = Q.distinct_queries(normalized)
-    pairs = Q.matched_pairs(queries, C.searchable(catalog))
+    normalized, pairs = Q.request_pairs(requests, catalog, index)
     answered = pairs.select("q").distinct()
     counts = Q.answerable(normalized).groupBy("q").agg(F.count(F.lit(1)).alias("n_requests"))
     return counts.join(answered, "q", "left_anti")

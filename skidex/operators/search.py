@@ -82,24 +82,44 @@ def _vocabulary_keys(postings: DataFrame) -> DataFrame:
     return vocab.where(F.length("token") > 0).select("token", F.explode(keys).alias("key"))
 
 
-def prefix_hits(queries: DataFrame, postings: DataFrame) -> DataFrame:
-    """(q, feature_id) where every term of q is a prefix of some posted token of the feature.
+def prefix_candidates(queries: DataFrame, postings: DataFrame) -> DataFrame:
+    """(q, feature_id) pairs where the feature has a token starting with q's rarest term.
 
-    Terms meet the token vocabulary on their first characters (an equi-join), the matched
-    tokens meet the postings, and a pair survives when all distinct terms were seen.
+    Terms meet the token vocabulary on their first characters (an equi-join), each term is
+    weighed by the postings of its matching tokens, and only the lightest term of a query
+    fetches postings.  A term matching no token weighs 0, so its query fetches nothing.
+    Single-term queries need no further check; others are re-checked on the feature's tokens.
     """
     qterms = (queries.select("q", F.array_distinct("terms").alias("uterms"))
               .where(F.size("uterms") > 0)
-              .select("q", F.size("uterms").alias("n_terms"), F.explode("uterms").alias("term")))
+              .select("q", F.explode("uterms").alias("term")))
     terms = qterms.select("term").distinct().withColumn("key", F.substring("term", 1, PREFIX_KEY_CHARS))
-    term_tokens = (terms.join(_vocabulary_keys(postings), "key")
+    df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    keys = F.transform(F.sequence(F.lit(1), F.least(F.length("token"), F.lit(PREFIX_KEY_CHARS))),
+                       lambda i: F.substring(F.col("token"), 1, i))
+    vocab = df.where(F.length("token") > 0).select("token", "df", F.explode(keys).alias("key"))
+    term_tokens = (terms.join(vocab, "key")
                    .where(F.col("token").startswith(F.col("term")))
-                   .select("term", "token"))
-    hits = (qterms.join(term_tokens, "term")
+                   .select("term", "token", "df"))
+    weights = term_tokens.groupBy("term").agg(F.sum("df").alias("weight"))
+    rarest = (qterms.join(weights, "term", "left")
+              .groupBy("q").agg(F.min_by("term", F.struct(F.coalesce(F.col("weight"), F.lit(0)), F.col("term")))
+                                .alias("term")))
+    return (rarest.join(term_tokens.select("term", "token"), "term")
             .join(postings, "token")
-            .groupBy("q", "feature_id")
-            .agg(F.size(F.collect_set("term")).alias("n_seen"), F.first("n_terms").alias("n_terms")))
-    return hits.where(F.col("n_seen") == F.col("n_terms")).select("q", "feature_id")
+            .select("q", "feature_id")
+            .dropDuplicates(["q", "feature_id"]))
+
+
+def all_terms_prefix(terms: Column, tokens: Column) -> Column:
+    """Every term is a prefix of at least one token (an empty term list matches nothing)."""
+    return (F.size(terms) > 0) & F.forall(terms, lambda t: F.exists(tokens, lambda k: k.startswith(t)))
+
+
+def prefix_hits(queries: DataFrame, postings: DataFrame, features: DataFrame) -> DataFrame:
+    """(q, feature_id) where every term of q is a prefix of some token of the feature."""
+    pairs = matched_pairs(queries, features, postings, fallback=False)
+    return pairs.where("is_prefix").select("q", "feature_id")
 
 
 def _gram_choice(queries: DataFrame) -> DataFrame:
@@ -150,7 +170,8 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
         stats = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
         qgrams = chosen_q.select("q", F.explode("grams").alias("gram"))
         rarest = (qgrams.join(stats, "gram", "left")
-                  .groupBy("q").agg(F.min_by("gram", F.coalesce(F.col("df"), F.lit(0))).alias("gram")))
+                  .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce(F.col("df"), F.lit(0)), F.col("gram")))
+                                    .alias("gram")))
         parts.append(rarest.join(postings, "gram").select("q", "feature_id"))
     if not parts:
         return queries.sparkSession.createDataFrame([], "q string, feature_id string")
@@ -163,22 +184,28 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
 def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame | None = None,
                   trigrams: DataFrame | None = None, fallback: bool = True) -> DataFrame:
     """All matched (q, feature) pairs with the feature's scoring columns and tier flags
-    ``is_prefix`` and ``is_substring`` (the latter only computed for long queries)."""
+    ``is_prefix`` and ``is_substring`` (the latter only for long queries).
+
+    Candidates of both tiers are united, then joined once with the features, where the
+    prefix tier is confirmed on the tokens and the fallback tier with LIKE.
+    """
     postings = postings if postings is not None else token_postings(features)
-    prefix = prefix_hits(queries, postings).withColumn("p", F.lit(1)).withColumn("c", F.lit(0))
+    prefix = prefix_candidates(queries, postings).withColumn("p", F.lit(1)).withColumn("c", F.lit(0))
     if fallback:
         cands = substring_candidates(queries, features, trigrams).withColumn("p", F.lit(0)).withColumn("c", F.lit(1))
         union = prefix.unionByName(cands)
     else:
         union = prefix
     flagged = union.groupBy("q", "feature_id").agg(F.max("p").alias("p"), F.max("c").alias("c"))
-    feats = features.select(F.col("id").alias("feature_id"), "type", "name", "name_l", "text_l", "rank")
-    joined = flagged.join(feats, "feature_id")
-    substring_ok = (F.col("c") == 1) & F.like(F.col("text_l"), T.contains_pattern(F.col("q")))
-    return (joined.withColumn("is_prefix", F.col("p") == 1)
-            .withColumn("is_substring", F.coalesce(substring_ok, F.lit(False)))
-            .where(F.col("is_prefix") | F.col("is_substring"))
-            .drop("p", "c"))
+    terms = queries.select("q", F.array_distinct("terms").alias("uterms"))
+    feats = features.select(F.col("id").alias("feature_id"), "type", "name", "name_l", "text_l", "tokens", "rank")
+    joined = flagged.join(terms, "q").join(feats, "feature_id")
+    prefix_ok = (F.col("p") == 1) & all_terms_prefix(F.col("uterms"), F.col("tokens"))
+    substring_ok = (F.col("c") == 1) & T.matches_contains(F.col("text_l"), F.col("q"))
+    flags = joined.select("*", F.coalesce(prefix_ok, F.lit(False)).alias("is_prefix"),
+                          F.coalesce(substring_ok, F.lit(False)).alias("is_substring"))
+    return (flags.where(F.col("is_prefix") | F.col("is_substring"))
+            .drop("p", "c", "uterms", "tokens"))
 
 
 def scored(pairs: DataFrame) -> DataFrame:
@@ -202,9 +229,13 @@ def top_k(scored_pairs: DataFrame, key: str = "q", k: int = S.DEFAULT_K, id_col:
 
 
 def answer_queries(queries: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
-                   postings: DataFrame | None = None, trigrams: DataFrame | None = None) -> DataFrame:
-    """Top k answers per distinct query: q, position, feature_id, type, name, score, bonus."""
-    features = C.searchable(catalog)
+                   postings: DataFrame | None = None, trigrams: DataFrame | None = None,
+                   features: DataFrame | None = None) -> DataFrame:
+    """Top k answers per distinct query: q, position, feature_id, type, name, score, bonus.
+
+    ``features``, ``postings`` and ``trigrams`` may come from a written search index.
+    """
+    features = features if features is not None else C.searchable(catalog)
     pairs = scored(matched_pairs(queries, features, postings, trigrams))
     return top_k(pairs, "q", k).select("q", F.col("position").cast("int"), "feature_id", "type", "name",
                                        "score", "bonus")
@@ -215,59 +246,70 @@ def for_requests(normalized: DataFrame, per_query: DataFrame) -> DataFrame:
     return answerable(normalized).select("request_id", "q").join(per_query, "q")
 
 
-def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K) -> DataFrame:
+def _index_tables(catalog: DataFrame, index) -> tuple:
+    """(features, token postings, trigram postings) from a written index, or built from the catalog."""
+    if index is not None:
+        return index.features, index.tokens, index.trigrams
+    features = C.searchable(catalog)
+    return features, None, None
+
+
+def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
     """Top k features for every logged request (a request logged twice answered once)."""
     normalized = normalize_requests(requests)
-    answers = answer_queries(distinct_queries(normalized), catalog, k)
+    features, tokens, trigrams = _index_tables(catalog, index)
+    answers = answer_queries(distinct_queries(normalized), catalog, k, tokens, trigrams, features)
     return for_requests(normalized, answers).select("request_id", "position", "feature_id", "type", "name", "score")
 
 
 # ------------------------------------------------------------------ tiers, one request each
 
-def request_pairs(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def request_pairs(requests: DataFrame, catalog: DataFrame, index=None):
+    """Normalized requests and all matched pairs of their distinct texts."""
     normalized = normalize_requests(requests)
-    features = C.searchable(catalog)
-    pairs = matched_pairs(distinct_queries(normalized), features)
+    features, tokens, trigrams = _index_tables(catalog, index)
+    pairs = matched_pairs(distinct_queries(normalized), features, tokens, trigrams)
     return normalized, pairs
 
 
-def prefix_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def prefix_match(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     return for_requests(normalized, pairs.where("is_prefix").select("q", "feature_id")).select("request_id", "feature_id")
 
 
-def substring_match(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def substring_match(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     return for_requests(normalized, pairs.where("is_substring").select("q", "feature_id")).select("request_id", "feature_id")
 
 
-def fallback_only(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def fallback_only(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     only = pairs.where(F.col("is_substring") & ~F.col("is_prefix")).select("q", "feature_id")
     return for_requests(normalized, only).select("request_id", "feature_id")
 
 
-def tier_union(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def tier_union(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     tiers = scored(pairs).select("q", "feature_id", "bonus")
     return for_requests(normalized, tiers).select("request_id", "feature_id", "bonus")
 
 
-def name_scores(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def name_scores(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     scores = scored(pairs).select("q", "feature_id", "name_score")
     return for_requests(normalized, scores).select("request_id", "feature_id", "name_score")
 
 
-def relevance_score(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog)
+def relevance_score(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
+    normalized, pairs = request_pairs(requests, catalog, index)
     scores = scored(pairs).select("q", "feature_id", "score")
     return for_requests(normalized, scores).select("request_id", "feature_id", "score")
 
 
-def search_top_k(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K) -> DataFrame:
+def search_top_k(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
     normalized = normalize_requests(requests)
-    answers = answer_queries(distinct_queries(normalized), catalog, k)
+    features, tokens, trigrams = _index_tables(catalog, index)
+    answers = answer_queries(distinct_queries(normalized), catalog, k, tokens, trigrams, features)
     return for_requests(normalized, answers).select("request_id", "position", "feature_id", "score")
 
 
@@ -293,7 +335,7 @@ def search_one(catalog: DataFrame, text: str, k: int = S.DEFAULT_K, allow_fallba
                           lambda t: F.exists(F.col("tokens"), lambda tok: tok.startswith(t)))
     else:
         prefix = F.lit(False)
-    substring = F.like(F.col("text_l"), T.contains_pattern(qlit)) if (allow_fallback and path == "long") else F.lit(False)
+    substring = T.matches_contains(F.col("text_l"), qlit) if (allow_fallback and path == "long") else F.lit(False)
     pairs = (features.where(prefix | substring)
              .withColumn("q", qlit)
              .withColumn("is_prefix", prefix)
