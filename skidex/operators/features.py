@@ -230,3 +230,57 @@ def nested_parent_text(lines: DataFrame, probe_step: int = 4) -> DataFrame:
         T.text_of_properties(F.col("props"), depth).alias("searchable_text"),
         nesting_depth(F.col("props"), depth).alias("depth"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over the raw tables, used by the tests.
+
+from skidex.functions import reference_sql as RS  # noqa: E402
+
+FEATURE_VALIDATE_SQL = f"""WITH {RS.CHECKED_LINES}
+SELECT line_id, reasons FROM reasons WHERE len(reasons) > 0
+"""
+
+FEATURE_SCAN_SQL = f"""WITH {RS.CHECKED_LINES}
+SELECT line_id, file_name, file_pos,
+       CASE WHEN json_type(fj, '$.properties.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN json_extract_string(fj, '$.properties.id') END AS id,
+       {RS.json_str('fj', '$.properties.type')} AS type,
+       {RS.json_str('fj', '$.properties.name')} AS name,
+       json_type(fj, '$.geometry') IS NOT NULL AS has_geometry
+FROM checked WHERE parses
+"""
+
+_PROPS_SQL = f"""{RS.CHECKED_LINES},
+props AS (
+  SELECT line_id, json_extract(fj, '$.properties') AS props FROM checked
+  WHERE parses AND json_type(fj, '$.properties') = 'OBJECT')
+"""
+
+PLACE_LOCALITIES_SQL = f"""WITH {_PROPS_SQL}
+SELECT line_id, {RS.localities('props')} AS localities FROM props
+"""
+
+SEARCHABLE_TEXT_SQL = f"""WITH {_PROPS_SQL}
+SELECT line_id, {RS.search_text('props')} AS searchable_text FROM props
+"""
+
+TOTAL_RUN_LENGTH_SQL = f"""WITH {RS.CHECKED_LINES}
+SELECT line_id, {RS.run_length('props')} AS total_km FROM valid
+"""
+
+FEATURE_RANK_SQL = f"""WITH {RS.CHECKED_LINES}
+SELECT line_id, {RS.rank(RS.run_length('props'))} AS rank FROM valid
+"""
+
+RANK_NORMALIZE_SQL = f"""WITH {RS.CHECKED_LINES},
+lengths AS (SELECT DISTINCT {RS.run_length('props')} AS total_km FROM valid)
+SELECT total_km, {RS.rank('total_km')} AS rank FROM lengths
+"""
+
+SOURCE_REFS_SQL = f"""WITH {RS.CHECKED_LINES}
+SELECT line_id, id AS feature_id, s.source_type, s.source_id
+FROM (SELECT line_id, id, unnest({RS.source_pairs('props')}) AS s FROM valid)
+"""
+
+SOURCE_REFS_DISTINCT_SQL = f"""SELECT DISTINCT * FROM ({SOURCE_REFS_SQL})"""
