@@ -159,3 +159,89 @@ def query_popularity(requests: DataFrame, k: int = 100) -> DataFrame:
     total = counts.agg(F.sum("n_requests").alias("t")).first()["t"] or 0
     top = counts.orderBy(F.col("n_requests").desc(), F.col("q").asc()).limit(k)
     return top.select("q", "n_requests", (F.col("n_requests") / F.lit(float(total) if total else None)).alias("share"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+from skidex.functions import reference_sql as RS  # noqa: E402
+from skidex.operators.search import _QUERIES_SQL, _REQUESTS_SQL, SEARCH_BATCH_SQL  # noqa: E402
+
+IMPORT_FILE_REPORT_SQL = f"""WITH {RS.CHECKED_LINES},
+lines AS (SELECT r.line_id, r.file_name, f.import_id, f.file_order, r.file_pos, len(r.reasons) = 0 AS ok,
+                 json_extract_string(r.fj, '$.properties.id') AS id
+          FROM reasons r JOIN feature_files f USING (file_name)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY import_id, id ORDER BY file_order DESC, file_pos DESC) AS rn
+           FROM lines WHERE ok),
+per_file AS (
+  SELECT l.file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT l.ok) AS n_invalid,
+         count(r.line_id) AS n_winning
+  FROM lines l LEFT JOIN (SELECT line_id FROM ranked WHERE rn = 1) r USING (line_id)
+  GROUP BY l.file_name)
+SELECT f.file_name, coalesce(n_lines, 0) AS n_lines, coalesce(n_invalid, 0) AS n_invalid,
+       coalesce(n_winning, 0) AS n_winning,
+       coalesce(n_lines, 0) - coalesce(n_invalid, 0) - coalesce(n_winning, 0) AS n_superseded
+FROM feature_files f LEFT JOIN per_file p USING (file_name)
+"""
+
+LATE_FILE_OVERWRITES_SQL = f"""WITH {RS.CHECKED_LINES}, {RS.IMPORT_WINNERS},
+arrivals AS (
+  SELECT * FROM (SELECT v.id, v.line_id, row_number() OVER (PARTITION BY v.id
+                   ORDER BY f.arrived_at DESC, f.file_name DESC, v.file_pos DESC) AS rn
+                 FROM valid v JOIN feature_files f USING (file_name)) WHERE rn = 1)
+SELECT a.id, a.line_id AS stream_line_id, w.line_id AS batch_line_id
+FROM arrivals a JOIN winners w USING (id) WHERE a.line_id <> w.line_id
+"""
+
+SHARED_SOURCE_IDS_SQL = """
+SELECT source_type, source_id, count(DISTINCT feature_id) AS n_features, min(feature_id) AS chosen_feature_id
+FROM catalog_links GROUP BY source_type, source_id HAVING count(DISTINCT feature_id) >= 2
+"""
+
+_PARENTS = """
+parents AS (
+  SELECT DISTINCT id, type, parent_id FROM (
+    SELECT id, type, json_extract_string(unnest(json_extract(properties_json, '$.skiAreas[*].properties.id')), '$')
+           AS parent_id
+    FROM catalog_features) WHERE parent_id IS NOT NULL)
+"""
+
+PARENT_AREA_CHILDREN_SQL = f"""WITH {_PARENTS}
+SELECT parent_id,
+       count(*) FILTER (WHERE type = 'lift') AS n_lifts,
+       count(*) FILTER (WHERE type = 'run') AS n_runs,
+       count(*) FILTER (WHERE type = 'spot') AS n_spots,
+       parent_id IN (SELECT id FROM catalog_features) AS parent_in_catalog
+FROM parents GROUP BY parent_id
+"""
+
+UNRESOLVED_PARENTS_SQL = f"""WITH {_PARENTS}
+SELECT id, parent_id FROM parents WHERE parent_id NOT IN (SELECT id FROM catalog_features)
+"""
+
+RANK_BY_TYPE_SQL = """
+SELECT type, CAST(least(floor(rank), 4) AS INTEGER) AS band, count(*) AS n_features, avg(rank) AS mean_rank
+FROM catalog_features GROUP BY ALL
+"""
+
+NAME_COLLISIONS_SQL = f"""
+SELECT name_key, count(*) AS n_features, count(DISTINCT type) AS n_types FROM (
+  SELECT type, {RS.norm(RS.json_str('properties_json', '$.name'))} AS name_key
+  FROM catalog_features WHERE type <> 'spot')
+WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING count(*) >= 2
+"""
+
+QUERY_POPULARITY_SQL = f"""WITH {_REQUESTS_SQL},
+counts AS (SELECT q, count(*) AS n_requests FROM queries GROUP BY q)
+SELECT q, n_requests, n_requests / (SELECT sum(n_requests) FROM counts) AS share
+FROM counts ORDER BY n_requests DESC, q ASC LIMIT 100
+"""
+
+SEARCH_ZERO_RESULTS_SQL = f"""WITH {_QUERIES_SQL}
+SELECT q, count(*) AS n_requests FROM queries WHERE q NOT IN (SELECT q FROM scored) GROUP BY q
+"""
+
+SEARCH_RESULT_EXPOSURE_SQL = f"""WITH b AS ({SEARCH_BATCH_SQL})
+SELECT feature_id, count(*) AS n_shown, count(*) FILTER (WHERE position = 1) AS n_first,
+       avg(position) AS avg_position
+FROM b GROUP BY feature_id
+"""

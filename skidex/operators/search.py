@@ -360,18 +360,22 @@ def search_with_fallback(catalog: DataFrame, text: str = "velmora", k: int = S.D
 
 from skidex.functions import reference_sql as RS  # noqa: E402
 
-_QUERIES_SQL = f"""
+_REQUESTS_SQL = f"""
 queries AS (
   SELECT request_id, q, {RS.words('q')} AS terms, length(q) AS n_chars
   FROM (SELECT request_id, {RS.norm('any_value(query_text)')} AS q FROM search_requests GROUP BY request_id)
-  WHERE q IS NOT NULL AND q <> ''),
-distinct_q AS (SELECT DISTINCT q, terms, n_chars FROM queries),
+  WHERE q IS NOT NULL AND q <> '')"""
+
+_FEATURES_SQL = f"""
 features AS (
   SELECT id, type, {RS.json_str('properties_json', '$.name')} AS name,
          {RS.lower_(RS.json_str('properties_json', '$.name'))} AS name_l,
          {RS.lower_('searchable_text')} AS text_l,
          coalesce(tokens, {RS.tokenize('searchable_text')}) AS toks, rank
-  FROM catalog_features WHERE type <> 'spot'),
+  FROM catalog_features WHERE type <> 'spot')"""
+
+_QUERIES_SQL = f"""{_REQUESTS_SQL},
+distinct_q AS (SELECT DISTINCT q, terms, n_chars FROM queries),{_FEATURES_SQL},
 pairs AS (
   SELECT d.q, f.*,
          len(d.terms) > 0 AND len(list_filter(d.terms, lambda t: len(list_filter(f.toks,
@@ -430,3 +434,28 @@ SELECT request_id, q, CASE WHEN q IS NULL THEN NULL ELSE {RS.words('q')} END AS
        CASE WHEN q IS NULL OR q = '' THEN 'blank' WHEN length(q) < 3 THEN 'short' ELSE 'long' END AS path
 FROM (SELECT request_id, {RS.norm('any_value(query_text)')} AS q FROM search_requests GROUP BY request_id)
 """
+
+
+def _single_query_sql(text: str, fallback: bool) -> str:
+    q = RS.norm("'" + text.replace("'", "''") + "'")
+    substring = "length(d.q) >= 3 AND f.text_l LIKE '%' || d.q || '%'" if fallback else "false"
+    bonus = ", bonus" if fallback else ""
+    return f"""WITH d0 AS (SELECT {q} AS q), d AS (SELECT q, {RS.words('q')} AS terms FROM d0),{_FEATURES_SQL},
+hits AS (
+  SELECT f.*, d.q,
+         len(d.terms) > 0 AND len(list_filter(d.terms, lambda t: len(list_filter(f.toks,
+             lambda k: starts_with(k, t))) = 0)) = 0 AS is_prefix,
+         {substring} AS is_substring
+  FROM d, features f WHERE d.q <> ''),
+scored AS (
+  SELECT id, type, name, CASE WHEN is_prefix THEN 20 ELSE 0 END AS bonus,
+         round(10 * {RS.type_score('type')} + {RS.name_score('name_l', 'q')}
+               + CASE WHEN is_prefix THEN 20 ELSE 0 END + rank, 6) AS score
+  FROM hits WHERE is_prefix OR is_substring)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id ASC) AS INTEGER) AS position, id, type, name, score{bonus}
+FROM scored ORDER BY score DESC, id ASC LIMIT 10
+"""
+
+
+SEARCH_SHORT_SQL = _single_query_sql("ve", fallback=False)
+SEARCH_WITH_FALLBACK_SQL = _single_query_sql("velmora", fallback=True)
