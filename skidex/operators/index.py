@@ -18,9 +18,11 @@ from skidex.operators import search as Q
 
 @dataclass
 class SearchIndex:
-    features: DataFrame   # id, type, name, name_l, text_l, tokens, rank
-    tokens: DataFrame     # token, feature_id
-    trigrams: DataFrame   # gram, feature_id
+    features: DataFrame        # id, type, name, name_l, text_l, tokens, rank
+    tokens: DataFrame          # token, feature_id
+    trigrams: DataFrame        # gram, feature_id
+    token_counts: DataFrame | None = None    # token, df
+    trigram_counts: DataFrame | None = None  # gram, df
 
 
 def build(catalog: DataFrame) -> SearchIndex:
@@ -31,18 +33,24 @@ def build(catalog: DataFrame) -> SearchIndex:
 def write(index: SearchIndex, path: str) -> SearchIndex:
     """Write the three tables (postings clustered by key) and return the written index."""
     spark = index.features.sparkSession
-    index.features.write.mode("errorifexists").parquet(f"{path}/features")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # hash-partitioned by id: the files spread work over tasks and match the id joins
+    index.features.repartition(n, "id").write.mode("errorifexists").parquet(f"{path}/features")
     features = spark.read.parquet(f"{path}/features")
     tokens = Q.token_postings(features)
     trigrams = Q.gram_postings(features, Q.GRAM_CHARS)
     tokens.repartitionByRange("token").sortWithinPartitions("token").write.mode("errorifexists").parquet(f"{path}/tokens")
     trigrams.repartitionByRange("gram").sortWithinPartitions("gram").write.mode("errorifexists").parquet(f"{path}/trigrams")
+    Q.posting_counts(spark.read.parquet(f"{path}/tokens"), "token").write.mode("errorifexists").parquet(
+        f"{path}/token_counts")
+    Q.posting_counts(spark.read.parquet(f"{path}/trigrams"), "gram").write.mode("errorifexists").parquet(
+        f"{path}/trigram_counts")
     return read(spark, path)
 
 
 def read(spark, path: str) -> SearchIndex:
-    return SearchIndex(spark.read.parquet(f"{path}/features"), spark.read.parquet(f"{path}/tokens"),
-                       spark.read.parquet(f"{path}/trigrams"))
+    return SearchIndex(*[spark.read.parquet(f"{path}/{part}")
+                         for part in ("features", "tokens", "trigrams", "token_counts", "trigram_counts")])
 
 
 def build_and_write(catalog: DataFrame, path: str) -> SearchIndex:
@@ -50,7 +58,8 @@ def build_and_write(catalog: DataFrame, path: str) -> SearchIndex:
 
 
 def matched_pairs(index: SearchIndex, queries: DataFrame, fallback: bool = True) -> DataFrame:
-    return Q.matched_pairs(queries, index.features, index.tokens, index.trigrams, fallback)
+    return Q.matched_pairs(queries, index.features, index.tokens, index.trigrams, fallback,
+                           index.token_counts, index.trigram_counts)
 
 
 def answer_queries(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -55,6 +55,22 @@ def distinct_queries(normalized: DataFrame) -> DataFrame:
             .dropDuplicates(["q"]))
 
 
+def prepare_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Normalized requests and their distinct texts, each computed once.
+
+    The request log is the largest input: it is scanned and de-duplicated once, the
+    (request_id, q) map is checkpointed for the final answer join, and the distinct texts
+    (read by both tiers and the re-check) are checkpointed too.
+    """
+    from skidex.session import checkpoint_root
+    spark = requests.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    normalized = normalize_requests(requests).checkpoint(eager=True)
+    queries = distinct_queries(normalized).repartition(n, "q").checkpoint(eager=True)
+    return normalized, queries
+
+
 def queries_from_texts(texts: DataFrame, col: str = "q") -> DataFrame:
     """Distinct search units from a column of raw query texts."""
     q = T.normalize_query(F.col(col))
@@ -82,7 +98,12 @@ def _vocabulary_keys(postings: DataFrame) -> DataFrame:
     return vocab.where(F.length("token") > 0).select("token", F.explode(keys).alias("key"))
 
 
-def prefix_candidates(queries: DataFrame, postings: DataFrame) -> DataFrame:
+def posting_counts(postings: DataFrame, key: str) -> DataFrame:
+    """(key, df): number of postings per token or gram."""
+    return postings.groupBy(key).agg(F.count(F.lit(1)).alias("df"))
+
+
+def prefix_candidates(queries: DataFrame, postings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """(q, feature_id) pairs where the feature has a token starting with q's rarest term.
 
     Terms meet the token vocabulary on their first characters (an equi-join), each term is
@@ -94,7 +115,7 @@ def prefix_candidates(queries: DataFrame, postings: DataFrame) -> DataFrame:
               .where(F.size("uterms") > 0)
               .select("q", F.explode("uterms").alias("term")))
     terms = qterms.select("term").distinct().withColumn("key", F.substring("term", 1, PREFIX_KEY_CHARS))
-    df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    df = counts if counts is not None else posting_counts(postings, "token")
     keys = F.transform(F.sequence(F.lit(1), F.least(F.length("token"), F.lit(PREFIX_KEY_CHARS))),
                        lambda i: F.substring(F.col("token"), 1, i))
     vocab = df.where(F.length("token") > 0).select("token", "df", F.explode(keys).alias("key"))
@@ -145,13 +166,14 @@ def _ngrams_dynamic(text: Column, n: Column) -> Column:
 
 
 def substring_candidates(queries: DataFrame, features: DataFrame,
-                         trigrams: DataFrame | None = None) -> DataFrame:
+                         trigrams: DataFrame | None = None, trigram_counts: DataFrame | None = None) -> DataFrame:
     """(q, feature_id) candidates for the fallback tier, to be re-checked with LIKE.
 
     A query with a literal run of 3+ characters joins the trigram postings on its rarest
-    trigram.  A query whose runs are shorter uses grams of its longest run length, built
-    only when such queries exist.  An all-wildcard query (only % and _) matches every text
-    at least as long as its _ count: features post one key per such length they reach.
+    trigram.  A query whose runs are shorter picks its rarest 1- or 2-character gram and
+    takes the postings of every indexed trigram containing it, plus texts shorter than three
+    characters that contain it.  An all-wildcard query (only % and _) matches every text at
+    least as long as its _ count: features post one key per such length they reach.
     """
     choice = _gram_choice(queries)
     needed = sorted(r["n"] for r in choice.select("n").distinct().collect())
@@ -166,13 +188,25 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
                                    lambda x: x <= F.length(F.col("text_l")))).alias("min_len"))
             parts.append(chosen_q.select("q", "min_len").join(keyed, "min_len").select("q", "feature_id"))
             continue
-        postings = trigrams if (n == GRAM_CHARS and trigrams is not None) else gram_postings(features, n)
-        stats = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-        qgrams = chosen_q.select("q", F.explode("grams").alias("gram"))
-        rarest = (qgrams.join(stats, "gram", "left")
-                  .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce(F.col("df"), F.lit(0)), F.col("gram")))
-                                    .alias("gram")))
-        parts.append(rarest.join(postings, "gram").select("q", "feature_id"))
+        if trigrams is None:
+            trigrams = gram_postings(features, GRAM_CHARS)
+        counts = trigram_counts if trigram_counts is not None else posting_counts(trigrams, "gram")
+        qgrams = chosen_q.select("q", F.explode("grams").alias("key"))
+        if n == GRAM_CHARS:
+            keyed = counts.select(F.col("gram").alias("key"), "gram", "df")
+        else:
+            # a text of 3+ characters contains a shorter run exactly when one of its trigrams does
+            keyed = counts.select("gram", "df", F.explode(F.array_distinct(T.ngrams(F.col("gram"), n))).alias("key"))
+        weights = qgrams.join(keyed, "key").groupBy("q", "key").agg(F.sum("df").alias("w"))
+        rarest = (qgrams.join(weights, ["q", "key"], "left")
+                  .groupBy("q").agg(F.min_by("key", F.struct(F.coalesce(F.col("w"), F.lit(0)), F.col("key")))
+                                    .alias("key")))
+        parts.append(rarest.join(keyed.select("key", "gram"), "key").join(trigrams, "gram").select("q", "feature_id"))
+        if n < GRAM_CHARS:
+            short = (features.where(F.length("text_l") < GRAM_CHARS)
+                     .select(F.col("id").alias("feature_id"),
+                             F.explode(F.array_distinct(T.ngrams(F.col("text_l"), n))).alias("key")))
+            parts.append(rarest.join(short, "key").select("q", "feature_id"))
     if not parts:
         return queries.sparkSession.createDataFrame([], "q string, feature_id string")
     out = parts[0]
@@ -182,7 +216,8 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
 
 
 def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame | None = None,
-                  trigrams: DataFrame | None = None, fallback: bool = True) -> DataFrame:
+                  trigrams: DataFrame | None = None, fallback: bool = True,
+                  token_counts: DataFrame | None = None, trigram_counts: DataFrame | None = None) -> DataFrame:
     """All matched (q, feature) pairs with the feature's scoring columns and tier flags
     ``is_prefix`` and ``is_substring`` (the latter only for long queries).
 
@@ -190,9 +225,9 @@ def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame |
     prefix tier is confirmed on the tokens and the fallback tier with LIKE.
     """
     postings = postings if postings is not None else token_postings(features)
-    prefix = prefix_candidates(queries, postings).withColumn("p", F.lit(1)).withColumn("c", F.lit(0))
+    prefix = prefix_candidates(queries, postings, token_counts).withColumn("p", F.lit(1)).withColumn("c", F.lit(0))
     if fallback:
-        cands = substring_candidates(queries, features, trigrams).withColumn("p", F.lit(0)).withColumn("c", F.lit(1))
+        cands = substring_candidates(queries, features, trigrams, trigram_counts).withColumn("p", F.lit(0)).withColumn("c", F.lit(1))
         union = prefix.unionByName(cands)
     else:
         union = prefix
@@ -230,13 +265,13 @@ def top_k(scored_pairs: DataFrame, key: str = "q", k: int = S.DEFAULT_K, id_col:
 
 def answer_queries(queries: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
                    postings: DataFrame | None = None, trigrams: DataFrame | None = None,
-                   features: DataFrame | None = None) -> DataFrame:
+                   features: DataFrame | None = None, counts: tuple = (None, None)) -> DataFrame:
     """Top k answers per distinct query: q, position, feature_id, type, name, score, bonus.
 
     ``features``, ``postings`` and ``trigrams`` may come from a written search index.
     """
     features = features if features is not None else C.searchable(catalog)
-    pairs = scored(matched_pairs(queries, features, postings, trigrams))
+    pairs = scored(matched_pairs(queries, features, postings, trigrams, True, *counts))
     return top_k(pairs, "q", k).select("q", F.col("position").cast("int"), "feature_id", "type", "name",
                                        "score", "bonus")
 
@@ -247,18 +282,19 @@ def for_requests(normalized: DataFrame, per_query: DataFrame) -> DataFrame:
 
 
 def _index_tables(catalog: DataFrame, index) -> tuple:
-    """(features, token postings, trigram postings) from a written index, or built from the catalog."""
+    """(features, token postings, trigram postings, posting counts) from a written index, or
+    built from the catalog."""
     if index is not None:
-        return index.features, index.tokens, index.trigrams
+        return index.features, index.tokens, index.trigrams, (index.token_counts, index.trigram_counts)
     features = C.searchable(catalog)
-    return features, None, None
+    return features, None, None, (None, None)
 
 
 def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
     """Top k features for every logged request (a request logged twice answered once)."""
-    normalized = normalize_requests(requests)
-    features, tokens, trigrams = _index_tables(catalog, index)
-    answers = answer_queries(distinct_queries(normalized), catalog, k, tokens, trigrams, features)
+    normalized, queries = prepare_requests(requests)
+    features, tokens, trigrams, counts = _index_tables(catalog, index)
+    answers = answer_queries(queries, catalog, k, tokens, trigrams, features, counts)
     return for_requests(normalized, answers).select("request_id", "position", "feature_id", "type", "name", "score")
 
 
@@ -266,9 +302,9 @@ def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
 
 def request_pairs(requests: DataFrame, catalog: DataFrame, index=None):
     """Normalized requests and all matched pairs of their distinct texts."""
-    normalized = normalize_requests(requests)
-    features, tokens, trigrams = _index_tables(catalog, index)
-    pairs = matched_pairs(distinct_queries(normalized), features, tokens, trigrams)
+    normalized, queries = prepare_requests(requests)
+    features, tokens, trigrams, counts = _index_tables(catalog, index)
+    pairs = matched_pairs(queries, features, tokens, trigrams, True, *counts)
     return normalized, pairs
 
 
@@ -307,9 +343,9 @@ def relevance_score(requests: DataFrame, catalog: DataFrame, index=None) -> Data
 
 
 def search_top_k(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
-    normalized = normalize_requests(requests)
-    features, tokens, trigrams = _index_tables(catalog, index)
-    answers = answer_queries(distinct_queries(normalized), catalog, k, tokens, trigrams, features)
+    normalized, queries = prepare_requests(requests)
+    features, tokens, trigrams, counts = _index_tables(catalog, index)
+    answers = answer_queries(queries, catalog, k, tokens, trigrams, features, counts)
     return for_requests(normalized, answers).select("request_id", "position", "feature_id", "score")
 
 
