@@ -294,15 +294,18 @@ def trigram_postings_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_postings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix tier answered from the written token postings of the catalog's search index."""
     from skidex.operators import postings as PO
-    postings = token_postings_build(spark, data_dir)
-    return PO.token_postings_search(*_req_cat(spark, data_dir), postings)
+    requests, catalog, index = _searched(spark, data_dir)
+    return PO.token_postings_search(requests, catalog, index.tokens, index.token_counts, index.features)
 
 
 def trigram_postings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substring tier answered from the written trigram postings of the catalog's search index."""
     from skidex.operators import postings as PO
-    trigrams = trigram_postings_build(spark, data_dir)
-    return PO.trigram_postings_search(*_req_cat(spark, data_dir), trigrams)
+    requests, catalog, index = _searched(spark, data_dir)
+    return PO.trigram_postings_search(requests, catalog, index.trigrams.withColumnRenamed("gram", "trigram"),
+                                      index.trigram_counts, index.features)
 
 
 def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

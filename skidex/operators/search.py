@@ -176,39 +176,33 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
     least as long as its _ count: features post one key per such length they reach.
     """
     choice = _gram_choice(queries)
-    needed = sorted(r["n"] for r in choice.select("n").distinct().collect())
     parts = []
-    for n in needed:
-        chosen_q = choice.where(F.col("n") == n)
-        if n == 0:
-            lengths = sorted(r["min_len"] for r in chosen_q.select("min_len").distinct().collect())
-            keyed = features.select(
-                F.col("id").alias("feature_id"),
-                F.explode(F.filter(F.array(*[F.lit(x) for x in lengths]),
-                                   lambda x: x <= F.length(F.col("text_l")))).alias("min_len"))
-            parts.append(chosen_q.select("q", "min_len").join(keyed, "min_len").select("q", "feature_id"))
-            continue
-        if trigrams is None:
-            trigrams = gram_postings(features, GRAM_CHARS)
-        counts = trigram_counts if trigram_counts is not None else posting_counts(trigrams, "gram")
-        qgrams = chosen_q.select("q", F.explode("grams").alias("key"))
-        if n == GRAM_CHARS:
-            keyed = counts.select(F.col("gram").alias("key"), "gram", "df")
-        else:
-            # a text of 3+ characters contains a shorter run exactly when one of its trigrams does
-            keyed = counts.select("gram", "df", F.explode(F.array_distinct(T.ngrams(F.col("gram"), n))).alias("key"))
-        weights = qgrams.join(keyed, "key").groupBy("q", "key").agg(F.sum("df").alias("w"))
-        rarest = (qgrams.join(weights, ["q", "key"], "left")
-                  .groupBy("q").agg(F.min_by("key", F.struct(F.coalesce(F.col("w"), F.lit(0)), F.col("key")))
-                                    .alias("key")))
-        parts.append(rarest.join(keyed.select("key", "gram"), "key").join(trigrams, "gram").select("q", "feature_id"))
-        if n < GRAM_CHARS:
-            short = (features.where(F.length("text_l") < GRAM_CHARS)
-                     .select(F.col("id").alias("feature_id"),
-                             F.explode(F.array_distinct(T.ngrams(F.col("text_l"), n))).alias("key")))
-            parts.append(rarest.join(short, "key").select("q", "feature_id"))
-    if not parts:
-        return queries.sparkSession.createDataFrame([], "q string, feature_id string")
+    wild = choice.where(F.col("n") == 0)
+    lengths = sorted(r["min_len"] for r in wild.select("min_len").distinct().collect())
+    if lengths:
+        keyed_len = features.select(
+            F.col("id").alias("feature_id"),
+            F.explode(F.filter(F.array(*[F.lit(x) for x in lengths]),
+                               lambda x: x <= F.length(F.col("text_l")))).alias("min_len"))
+        parts.append(wild.select("q", "min_len").join(keyed_len, "min_len").select("q", "feature_id"))
+    if trigrams is None:
+        trigrams = gram_postings(features, GRAM_CHARS)
+    counts = trigram_counts if trigram_counts is not None else posting_counts(trigrams, "gram")
+    # Every indexed trigram under each of its 1- to 3-character substrings: a text of three or
+    # more characters contains a run of up to three characters exactly when one of its
+    # trigrams does.  Shorter texts have no trigram and post their own short substrings.
+    subs = F.array_distinct(F.flatten(F.array(*[T.ngrams(F.col("gram"), n) for n in range(1, GRAM_CHARS + 1)])))
+    keyed = counts.select("gram", "df", F.explode(subs).alias("key"))
+    qgrams = choice.where(F.col("n") > 0).select("q", F.explode("grams").alias("key"))
+    weights = qgrams.join(keyed, "key").groupBy("q", "key").agg(F.sum("df").alias("w"))
+    rarest = (qgrams.join(weights, ["q", "key"], "left")
+              .groupBy("q").agg(F.min_by("key", F.struct(F.coalesce(F.col("w"), F.lit(0)), F.col("key")))
+                                .alias("key")))
+    parts.append(rarest.join(keyed.select("key", "gram"), "key").join(trigrams, "gram").select("q", "feature_id"))
+    short_subs = F.array_distinct(F.flatten(F.array(*[T.ngrams(F.col("text_l"), n) for n in range(1, GRAM_CHARS)])))
+    short = (features.where(F.length("text_l") < GRAM_CHARS)
+             .select(F.col("id").alias("feature_id"), F.explode(short_subs).alias("key")))
+    parts.append(rarest.join(short, "key").select("q", "feature_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
