@@ -161,6 +161,21 @@ def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
                           "feature_json")
 
 
+def catalog_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored catalog and links as a snapshot generation, publish it and read the
+    current generation back."""
+    from skidex.sources import catalog as store
+    root = S.work_dir(spark, "catalog-store")
+    features = C.current(TB.catalog_features(spark, data_dir)).select(*C.CATALOG_COLUMNS)
+    store.write_and_publish(spark, root, features, TB.catalog_links(spark, data_dir).select(*C.LINK_COLUMNS))
+    written, _ = store.read_generation(spark, store.current_generation(spark, root))
+    return written.select("id", "type", "name", "searchable_text", "tokens", "rank", "import_id")
+
+
+def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.stale_links(TB.catalog_features(spark, data_dir), TB.catalog_links(spark, data_dir))
+
+
 # ------------------------------------------------------------------------ lookup
 
 def entity_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
