@@ -73,7 +73,8 @@ def approx_distinct_queries_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
 
 def approx_heavy_queries(requests: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Texts asked more than ``share`` of the time; estimates low by at most ``slack`` * N."""
-    qs = Q.answerable(Q.normalize_requests(requests)).select("q")
+    normalized, _ = Q.prepare_requests(requests)
+    qs = Q.answerable(normalized).select("q")
     n = qs.count()
     if n == 0:
         return qs.sparkSession.createDataFrame([], "q string, est_count long")
@@ -92,6 +93,9 @@ def approx_rank_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFram
 
 def approx_token_frequency(postings: DataFrame, share: float = 0.01, slack: float = 0.002) -> DataFrame:
     """Tokens carried by more than ``share`` of the features, estimates within ``slack`` * F."""
+    from skidex.session import checkpoint_root
+    checkpoint_root(postings.sparkSession)
+    postings = postings.checkpoint(eager=True)
     n_postings = postings.count()
     if not n_postings:
         return postings.sparkSession.createDataFrame([], "token string, est_features long")
