@@ -3,9 +3,11 @@
 The graph is bipartite: features on one side, external ids (source_type, source_id) on the
 other.  Labels start as each feature's own id and are propagated by alternating minimum
 aggregations (feature -> external id -> feature) until no label changes, so every group
-ends labelled with its lowest feature id.  Both steps are partial aggregations, so an
-external id shared by a huge number of features does not gather them in one task.
-Lineage is cut with a reliable checkpoint every few rounds.
+ends labelled with its lowest feature id.  After each propagation a pointer-jumping step
+replaces a label by the label of that label (labels only ever decrease within a group), so
+long chains converge in a number of rounds logarithmic in their length.  The aggregations
+are partial, so an external id shared by a huge number of features does not gather them in
+one task.  Lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from skidex.session import checkpoint_root
 
 
-def connected_groups(links: DataFrame, checkpoint_every: int = 3, max_rounds: int = 1000) -> DataFrame:
-    """(feature_id, label) with label = lowest feature id of its connected group."""
+def connected_groups(links: DataFrame, checkpoint_every: int = 3, max_rounds: int = 1000,
+                     rounds: list | None = None) -> DataFrame:
+    """(feature_id, label) with label = lowest feature id of its connected group.
+
+    ``rounds``, when given, receives the number of rounds used.
+    """
     checkpoint_root(links.sparkSession)
     edges = (links.select("feature_id", F.struct("source_type", "source_id").alias("key"))
              .dropDuplicates(["feature_id", "key"])
@@ -28,9 +34,14 @@ def connected_groups(links: DataFrame, checkpoint_every: int = 3, max_rounds: in
                      .groupBy("key").agg(F.min("label").alias("label")))
         proposed = (edges.join(key_label, "key")
                     .groupBy("feature_id").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "feature_id", "left")
-                   .select("feature_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label")))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("changed")))
+        propagated = (labels.join(proposed, "feature_id", "left")
+                      .select("feature_id", F.col("label").alias("old"),
+                              F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")))
+        parents = propagated.select(F.col("feature_id").alias("label"), F.col("label").alias("grand"))
+        updated = (propagated.join(parents, "label", "left")
+                   .select("feature_id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
+                           .alias("label"), "old")
+                   .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         if rnd % checkpoint_every == 0:
             updated = updated.checkpoint(eager=True)
         else:
@@ -38,6 +49,8 @@ def connected_groups(links: DataFrame, checkpoint_every: int = 3, max_rounds: in
         changed = updated.where(F.coalesce(F.col("changed"), F.lit(False))).limit(1).count()
         labels = updated.select("feature_id", "label")
         if changed == 0:
+            if rounds is not None:
+                rounds.append(rnd)
             return labels
     raise RuntimeError("label propagation did not converge")
 

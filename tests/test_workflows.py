@@ -158,6 +158,16 @@ def test_connected_groups_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_groups_on_a_long_chain(spark):
+    # feature i shares key k<i> with feature i+1: one group of 64 features, diameter 63
+    links = [(f"f{i:03d}", "osm", f"k{i}") for i in range(64)] + [(f"f{i + 1:03d}", "osm", f"k{i}") for i in range(63)]
+    rounds = []
+    groups = {r.feature_id: r.label for r in
+              GR.connected_groups(spark.createDataFrame(links, LINK_SCHEMA), rounds=rounds).collect()}
+    assert set(groups.values()) == {"f000"} and len(groups) == 64
+    assert rounds[0] <= 12
+
+
 def test_geojson_collections_and_export_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="collections-")
     collection = {"type": "FeatureCollection", "features": [
