@@ -18,7 +18,7 @@ from skidex.functions import text as T
 FEATURE_TYPES = ("skiArea", "lift", "run", "spot")
 MAX_ID_LENGTH = 255
 MAX_SOURCE_TYPE_LENGTH = 50
-# Parent summaries followed when building search text during ingest.
+# Levels of parent summaries measured per probing pass (and the default unrolled depth).
 PARENT_TEXT_DEPTH = 4
 
 # Rejection reasons, one per catalog constraint.
@@ -148,9 +148,11 @@ def place_localities(lines: DataFrame) -> DataFrame:
     return parseable_properties(lines).select("line_id", T.localities(F.col("props")).alias("localities"))
 
 
-def searchable_text(lines: DataFrame, depth: int = PARENT_TEXT_DEPTH) -> DataFrame:
-    return parseable_properties(lines).select(
-        "line_id", T.text_of_properties(F.col("props"), depth).alias("searchable_text"))
+def searchable_text(lines: DataFrame, depth: int | None = None) -> DataFrame:
+    """Search text of every parseable element; parents are followed as deep as they nest."""
+    parsed = parseable_properties(lines).select("line_id", "props")
+    depth = probe_depth(parsed) if depth is None else depth
+    return parsed.select("line_id", T.text_of_properties(F.col("props"), depth).alias("searchable_text"))
 
 
 def total_run_length(lines: DataFrame) -> DataFrame:
@@ -211,20 +213,24 @@ def nesting_depth(props: Column, max_depth: int) -> Column:
     return total.cast("int")
 
 
-def nested_parent_text(lines: DataFrame, probe_step: int = 4) -> DataFrame:
-    """Search text through parent summaries nested to any depth, with the depth reached.
+def probe_depth(df: DataFrame, props_col: str = "props", probe_step: int = PARENT_TEXT_DEPTH) -> int:
+    """Deepest nesting of parent summaries in ``df``, found by probing.
 
-    The depth is found by probing: each pass measures nesting up to a limit and raises the
-    limit until some level comes back empty, so the text is exact at any depth.
+    Each pass measures nesting up to a limit (one aggregation) and raises the limit until
+    some level comes back empty, so text built to this depth is exact at any depth.
     """
-    parsed = parseable_properties(lines).select("line_id", "props")
     limit = probe_step
     while True:
-        deepest = parsed.select(F.max(nesting_depth(F.col("props"), limit)).alias("d")).first()["d"]
+        deepest = df.select(F.max(nesting_depth(F.col(props_col), limit)).alias("d")).first()["d"]
         if deepest is None or deepest < limit:
-            depth = deepest or 0
-            break
+            return deepest or 0
         limit += probe_step
+
+
+def nested_parent_text(lines: DataFrame, probe_step: int = 4) -> DataFrame:
+    """Search text through parent summaries nested to any depth, with the depth reached."""
+    parsed = parseable_properties(lines).select("line_id", "props")
+    depth = probe_depth(parsed, "props", probe_step)
     return parsed.select(
         "line_id",
         T.text_of_properties(F.col("props"), depth).alias("searchable_text"),

@@ -123,3 +123,17 @@ def test_source_links_as_text(spark):
         ("big", "12345678901234567890"), ("openstreetmap", "way/1"), ("openstreetmap", "way/1"),
         ("trailatlas.org", "17721")]
     assert FT.source_refs_distinct(_lines(spark, [doc])).count() == 3
+
+
+def test_search_text_follows_deep_parents(spark):
+    level = {"properties": {"name": "L6"}}
+    for i in range(5, 0, -1):
+        level = {"properties": {"name": f"L{i}", "skiAreas": [level]}}
+    doc = _feature({"id": "deep", "type": "run", "name": "Top", "skiAreas": [level]})
+    lines = _lines(spark, [doc])
+    assert FT.searchable_text(lines).first().searchable_text == "Top L1 L2 L3 L4 L5 L6"
+    assert FT.nested_parent_text(lines).first().depth == 6
+    from skidex.operators import imports as I
+    from skidex.operators import sync as Y
+    winners = I.last_write_wins(FT.valid_features(lines), ["file_pos"], payload=["type", "doc"])
+    assert Y.derive_winners(winners).first().searchable_text == "Top L1 L2 L3 L4 L5 L6"
