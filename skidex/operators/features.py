@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skidex.functions import json as J
 from skidex.functions import rank as R
+from skidex.functions import reference_sql as RS
 from skidex.functions import text as T
 
 # The legal feature types and key length limits of the stored catalog.
@@ -241,7 +242,6 @@ def nested_parent_text(lines: DataFrame, probe_step: int = 4) -> DataFrame:
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of the same results over the raw tables, used by the tests.
 
-from skidex.functions import reference_sql as RS  # noqa: E402
 
 FEATURE_VALIDATE_SQL = f"""WITH {RS.CHECKED_LINES}
 SELECT line_id, reasons FROM reasons WHERE len(reasons) > 0

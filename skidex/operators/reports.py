@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skidex.functions import json as J
+from skidex.functions import reference_sql as RS
 from skidex.functions import text as T
 from skidex.operators import catalog as C
 from skidex.operators import features as FT
 from skidex.operators import imports as I
 from skidex.operators import search as Q
+from skidex.operators.search import _QUERIES_SQL, _REQUESTS_SQL, SEARCH_BATCH_SQL
 
 
 def canonical_json(v) -> F.Column:
@@ -163,8 +165,6 @@ def query_popularity(requests: DataFrame, k: int = 100) -> DataFrame:
 
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
-from skidex.functions import reference_sql as RS  # noqa: E402
-from skidex.operators.search import _QUERIES_SQL, _REQUESTS_SQL, SEARCH_BATCH_SQL  # noqa: E402
 
 IMPORT_FILE_REPORT_SQL = f"""WITH {RS.CHECKED_LINES},
 lines AS (SELECT r.line_id, r.file_name, f.import_id, f.file_order, r.file_pos, len(r.reasons) = 0 AS ok,

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skidex.functions import reference_sql as RS
 from skidex.functions import scoring as S
 from skidex.functions import text as T
 from skidex.operators import catalog as C
@@ -388,7 +389,6 @@ def search_with_fallback(catalog: DataFrame, text: str = "velmora", k: int = S.D
 # Brute-force statements over the input tables (every distinct query against every feature),
 # used by the tests to check the postings-based plans.
 
-from skidex.functions import reference_sql as RS  # noqa: E402
 
 _REQUESTS_SQL = f"""
 queries AS (

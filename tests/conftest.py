@@ -6,11 +6,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from skidex.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from skidex.session import build_session
+
     checkpoints = tempfile.mkdtemp(prefix="skidex-tests-")
     session = build_session("local[4]", "skidex-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"})
