@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skidex.functions import text as T
+from skidex.functions.time import utc_day
 from skidex.operators import search as Q
 
 QUANTILE_LEVELS = (0.25, 0.5, 0.75, 0.99)
@@ -66,7 +67,7 @@ def approx_distinct_queries_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
     """Approximate distinct non-blank normalized texts per UTC day of asked_at."""
     reqs = requests.dropDuplicates(["request_id"])
     q = T.normalize_query(F.col("query_text"))
-    asked = reqs.select(q.alias("q"), F.to_date("asked_at").alias("day")).where(
+    asked = reqs.select(q.alias("q"), utc_day(F.col("asked_at")).alias("day")).where(
         F.col("q").isNotNull() & (F.col("q") != ""))
     return asked.groupBy("day").agg(F.approx_count_distinct("q", rsd).alias("n_distinct"))
 

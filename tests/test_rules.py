@@ -137,3 +137,19 @@ def test_search_text_follows_deep_parents(spark):
     from skidex.operators import sync as Y
     winners = I.last_write_wins(FT.valid_features(lines), ["file_pos"], payload=["type", "doc"])
     assert Y.derive_winners(winners).first().searchable_text == "Top L1 L2 L3 L4 L5 L6"
+
+
+def test_utc_buckets_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from skidex.functions.time import utc_day, utc_hour
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("SELECT TIMESTAMP '2026-03-01 23:30:00 UTC' AS ts")
+        row = df.select(utc_hour(F.col("ts")).alias("h"), utc_day(F.col("ts")).alias("d"),
+                        F.unix_seconds(utc_hour(F.col("ts"))).alias("s")).first()
+        assert row.d == dt.date(2026, 3, 1)
+        assert row.s == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
