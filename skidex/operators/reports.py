@@ -140,7 +140,7 @@ def search_zero_results(requests: DataFrame, catalog: DataFrame, index=None) ->
     """Normalized texts with no match at all, with how many requests asked them."""
     normalized, pairs = Q.request_pairs(requests, catalog, index)
     answered = pairs.select("q").distinct()
-    counts = Q.answerable(normalized).groupBy("q").agg(F.count(F.lit(1)).alias("n_requests"))
+    counts = normalized.groupBy("q").agg(F.count(F.lit(1)).alias("n_requests"))
     return counts.join(answered, "q", "left_anti")
 
 

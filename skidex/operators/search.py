@@ -57,19 +57,25 @@ def distinct_queries(normalized: DataFrame) -> DataFrame:
 
 
 def prepare_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Normalized requests and their distinct texts, each computed once.
+    """Answerable requests as (request_id, q) and their distinct texts, each computed once.
 
-    The request log is the largest input: it is scanned and de-duplicated once, the
-    (request_id, q) map is checkpointed for the final answer join, and the distinct texts
-    (read by both tiers and the re-check) are checkpointed too.
+    The request log is the largest input: it is scanned and de-duplicated once, the slim
+    (request_id, q) map of non-blank requests is checkpointed for the final answer join, and
+    the distinct texts with their terms and path (read by both tiers and the re-check) are
+    checkpointed too.
     """
     from skidex.session import checkpoint_root
     spark = requests.sparkSession
     checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    normalized = normalize_requests(requests).checkpoint(eager=True)
-    queries = distinct_queries(normalized).repartition(n, "q").checkpoint(eager=True)
-    return normalized, queries
+    q = T.normalize_query(F.col("query_text"))
+    slim = (requests.dropDuplicates(["request_id"]).select("request_id", q.alias("q"))
+            .where(F.col("q").isNotNull() & (F.col("q") != ""))
+            .checkpoint(eager=True))
+    queries = (slim.select("q").distinct().repartition(n, "q")
+               .select("q", T.words(F.col("q")).alias("terms"), T.query_path(F.col("q")).alias("path"))
+               .checkpoint(eager=True))
+    return slim, queries
 
 
 def queries_from_texts(texts: DataFrame, col: str = "q") -> DataFrame:
@@ -273,7 +279,9 @@ def answer_queries(queries: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
 
 def for_requests(normalized: DataFrame, per_query: DataFrame) -> DataFrame:
     """Attach per-query rows to every request carrying that query text."""
-    return answerable(normalized).select("request_id", "q").join(per_query, "q")
+    if "path" in normalized.columns:
+        normalized = answerable(normalized)
+    return normalized.select("request_id", "q").join(per_query, "q")
 
 
 def _index_tables(catalog: DataFrame, index) -> tuple:

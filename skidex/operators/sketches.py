@@ -75,7 +75,7 @@ def approx_distinct_queries_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
 def approx_heavy_queries(requests: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Texts asked more than ``share`` of the time; estimates low by at most ``slack`` * N."""
     normalized, _ = Q.prepare_requests(requests)
-    qs = Q.answerable(normalized).select("q")
+    qs = normalized.select("q")
     n = qs.count()
     if n == 0:
         return qs.sparkSession.createDataFrame([], "q string, est_count long")
