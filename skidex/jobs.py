@@ -105,9 +105,15 @@ def snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current(result.features).select(*OUT_COLUMNS)
 
 
+def _winner_payloads(lines: DataFrame, files: DataFrame, import_id: str) -> DataFrame:
+    """Winning element of each id with its properties (links need nothing derived)."""
+    winners = I.import_winners(lines, files, import_id, payload=["doc"])
+    return winners.select("id", FT.props_of(F.col("doc")).alias("props"))
+
+
 def snapshot_import_links(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, files, import_id = _import(spark, data_dir)
-    return Y.winner_links(P.winning_versions(lines, files, import_id)).select(*C.LINK_COLUMNS)
+    return Y.winner_links(_winner_payloads(lines, files, import_id)).select(*C.LINK_COLUMNS)
 
 
 def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +125,8 @@ def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_refs_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, files, import_id = _import(spark, data_dir)
-    derived = P.winning_versions(lines, files, import_id)
-    return Y.replace_links(TB.catalog_links(spark, data_dir), derived.select("id"), Y.winner_links(derived))
+    winners = _winner_payloads(lines, files, import_id)
+    return Y.replace_links(TB.catalog_links(spark, data_dir), winners.select("id"), Y.winner_links(winners))
 
 
 def purge_stale(spark: SparkSession, data_dir: str) -> DataFrame:
