@@ -52,6 +52,7 @@ def test_two_generations(spark):
     gen1 = P.refresh(lines1, files1, empty, "imp-1", T1)
     cat1 = gen1.features.select(*[c for c in empty.columns]).cache()
     assert sorted(r.id for r in cat1.collect()) == ["a", "b", "c"]
+    # "{broken" is a deliberately truncated element made up for the test
     lines2, files2 = lines_and_files(spark, [
         ("two.geojson", [feature("a", "Alpine", sources=[("trailatlas.org", 5)]), feature("c", "Cor", "run")], T2),
         ("three.geojson", [feature("d", "Dun"), "{broken"], T2)], "imp-2")
@@ -93,6 +94,7 @@ def test_stream_import_restarts_and_replays(spark):
     base = spark.createDataFrame([("old", "lift", "Old", ["old"], "{}", json.dumps({"id": "old", "name": "Old"}), 0.0,
                                    "imp-0", T1, T1)], CATALOG_SCHEMA)
     base_links = spark.createDataFrame([("old", "openstreetmap", "way/9"), ("a", "openstreetmap", "way/0")], LINK_SCHEMA)
+    # made-up arrivals; "not json" is a deliberately corrupted element
     arrivals = [("f1", [feature("a", "A1", sources=[("openstreetmap", "way/1")]), feature("b", "B1")], T1),
                 ("f2", [feature("a", "A2"), "not json"], T1 + dt.timedelta(hours=1)),
                 ("f3", [feature("b", "B3", sources=[("trailatlas.org", 3)])], T1 + dt.timedelta(hours=2))]
