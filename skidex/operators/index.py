@@ -55,14 +55,3 @@ def read(spark, path: str) -> SearchIndex:
 
 def build_and_write(catalog: DataFrame, path: str) -> SearchIndex:
     return write(build(catalog), path)
-
-
-def matched_pairs(index: SearchIndex, queries: DataFrame, fallback: bool = True) -> DataFrame:
-    return Q.matched_pairs(queries, index.features, index.tokens, index.trigrams, fallback,
-                           index.token_counts, index.trigram_counts)
-
-
-def answer_queries(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
-    pairs = Q.scored(matched_pairs(index, queries))
-    return Q.top_k(pairs, "q", k).select("q", F.col("position").cast("int"), "feature_id", "type", "name",
-                                         "score", "bonus")

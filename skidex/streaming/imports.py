@@ -36,7 +36,7 @@ ARRIVAL_ORDER = ["arrived_at", "file_name", "file_pos"]
 
 def apply_batch(batch: DataFrame, batch_id: int, state_root: str, import_id: str, apply_time) -> None:
     """Append one micro-batch to the update log (idempotent for a given batch id)."""
-    checked = FT.with_validation(batch)
+    checked = FT.with_validation(batch).persist()  # read by the quarantine and the winners
     checked.where(F.size("reasons") > 0).select("line_id", "file_name", "file_pos", "feature_json", "reasons") \
         .write.mode("overwrite").parquet(f"{state_root}/quarantine/batch_id={batch_id}")
     valid = (checked.where(F.size("reasons") == 0).drop("reasons")
@@ -52,6 +52,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state_root: str, import_id: str
     Y.winner_links(rows).select(*C.LINK_COLUMNS) \
         .write.mode("overwrite").parquet(f"{state_root}/links_log/batch_id={batch_id}")
     rows.unpersist()
+    checked.unpersist()
 
 
 def start(spark: SparkSession, drop_folder: str, state_root: str, import_id: str, apply_time,
