@@ -85,14 +85,23 @@ def feature_validate(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected elements with their text and reasons, for writing aside."""
-    return (with_validation(lines)
-            .where(F.size("reasons") > 0)
+    return quarantine_of(with_validation(lines))
+
+
+def quarantine_of(checked: DataFrame) -> DataFrame:
+    """Rejected rows of already validated elements (``with_validation`` output)."""
+    return (checked.where(F.size("reasons") > 0)
             .select("line_id", "file_name", "file_pos", "feature_json", "reasons"))
 
 
 def valid_features(lines: DataFrame) -> DataFrame:
     """Valid elements with ``doc``, ``props``, ``id`` and ``type``."""
-    checked = with_validation(lines).where(F.size("reasons") == 0).drop("reasons")
+    return valid_of(with_validation(lines))
+
+
+def valid_of(checked: DataFrame) -> DataFrame:
+    """Valid rows of already validated elements, with ``props``, ``id`` and ``type``."""
+    checked = checked.where(F.size("reasons") == 0).drop("reasons")
     return (checked
             .withColumn("props", props_of(F.col("doc")))
             .withColumn("id", feature_id(F.col("doc")))
