@@ -236,7 +236,10 @@ def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame |
     terms = queries.select("q", F.array_distinct("terms").alias("uterms"))
     feats = features.select(F.col("id").alias("feature_id"), "type", "name", "name_l", "text_l", "tokens", "rank")
     joined = flagged.join(terms, "q").join(feats, "feature_id")
-    prefix_ok = (F.col("p") == 1) & all_terms_prefix(F.col("uterms"), F.col("tokens"))
+    # a single term was matched against the tokens by the candidate join itself; only
+    # queries with more terms need the (interpreted) lambda re-check on the feature's tokens
+    prefix_ok = (F.col("p") == 1) & F.when(F.size("uterms") == 1, F.lit(True)).otherwise(
+        all_terms_prefix(F.col("uterms"), F.col("tokens")))
     substring_ok = (F.col("c") == 1) & T.matches_contains(F.col("text_l"), F.col("q"))
     flags = joined.select("*", F.coalesce(prefix_ok, F.lit(False)).alias("is_prefix"),
                           F.coalesce(substring_ok, F.lit(False)).alias("is_substring"))
