@@ -242,7 +242,7 @@ _INDEXES: dict = {}
 def search_index(spark: SparkSession, data_dir: str):
     """The written search index of a folder's catalog, built once per session and folder."""
     from skidex.operators import index as X
-    key = (id(spark), data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _INDEXES:
         _INDEXES[key] = X.build_and_write(TB.catalog_features(spark, data_dir), S.work_dir(spark, "search-index"))
     return _INDEXES[key]
