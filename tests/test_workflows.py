@@ -191,3 +191,25 @@ def test_geojson_collections_and_export_round_trip(spark):
     assert back["a"]["properties"]["sources"][0]["id"] == 17721
     assert back["b"]["geometry"] is None and back["b"]["properties"]["name"] is None
     assert set(back["a"]) == {"type", "properties", "geometry"} and back["a"]["type"] == "Feature"
+
+
+def test_hot_id_and_hot_file_stay_exact(spark):
+    # made-up import: id "hot" holds a third of all elements and file "big" most of them
+    rows, n = [], 900
+    for i in range(n):
+        name = "big" if i % 10 else f"small{i % 3}"
+        fid = "hot" if i % 3 == 0 else f"id{i}"
+        rows.append((i, name, i, feature(fid, f"v{i}")))
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, file_pos long, feature_json string").repartition(12)
+    files = spark.createDataFrame([("big", "imp", 2, None, T1), ("small0", "imp", 0, None, T1),
+                                   ("small1", "imp", 1, None, T1), ("small2", "imp", 3, None, T1)],
+                                  "file_name string, import_id string, file_order long, exported_at timestamp, "
+                                  "arrived_at timestamp")
+    order = {"small0": 0, "small1": 1, "big": 2, "small2": 3}
+    ordered = sorted(rows, key=lambda r: (order[r[1]], r[2]))
+    expected_seq = {r[0]: i + 1 for i, r in enumerate(ordered)}
+    got_seq = {r.line_id: r.seq for r in I.geojson_multi_scan(lines, files, "imp").collect()}
+    assert got_seq == expected_seq
+    hot_lines = [r for r in ordered if json.loads(r[3])["properties"]["id"] == "hot"]
+    won = {r.id: (r.line_id, r.n_versions) for r in I.import_winners(lines, files, "imp").collect()}
+    assert won["hot"] == (hot_lines[-1][0], len(hot_lines)) and len(won) == 1 + n - n // 3
