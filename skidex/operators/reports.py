@@ -153,7 +153,8 @@ def search_result_exposure(answers: DataFrame) -> DataFrame:
 
 def query_counts(requests: DataFrame) -> DataFrame:
     """Requests per non-blank normalized text (each request_id once)."""
-    return Q.answerable(Q.normalize_requests(requests)).groupBy("q").agg(F.count(F.lit(1)).alias("n_requests"))
+    normalized, _ = Q.prepare_requests(requests)  # the log is read and de-duplicated once
+    return normalized.groupBy("q").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def query_popularity(requests: DataFrame, k: int = 100) -> DataFrame:
