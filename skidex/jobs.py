@@ -337,13 +337,14 @@ def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_prefix_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.plans import caches as CA
-    cache = CA.short_prefix_cache(TB.catalog_features(spark, data_dir))
+    cache = CA.short_prefix_cache(TB.catalog_features(spark, data_dir), index=search_index(spark, data_dir))
     return CA.write_cache(cache, S.work_dir(spark, "short-prefix-cache"), "prefix")
 
 
 def search_popular_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.plans import caches as CA
-    cache = CA.search_popular_cache(*_req_cat(spark, data_dir))
+    requests, catalog, index = _searched(spark, data_dir)
+    cache = CA.search_popular_cache(requests, catalog, index=index)
     return CA.write_cache(cache, S.work_dir(spark, "popular-cache"), "q")
 
 
