@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from skidex.llm.tables import load, stored, with_positions
+from skidex.llm.tables import load, small, stored, with_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -89,13 +89,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: fl
     Sources in code-point order, null last, get the ``weights`` in turn.  The mix holds ``share``
     times all words, no document more than ``max_epochs`` times (rounded up).  Documents without
     words, or null texts, have size 0 and follow their source's whole repetitions.  Equal rows are
-    taken equally often, and equal runs agree.  An empty table gives an empty result.
+    taken equally often, and equal runs agree.  Columns of these names, and ``key``, are replaced.  An empty table gives an empty result.
     """
-    names = ("size", "source_size", "target", "copies", "_key")
-    docs = docs.withColumn("size", word_count(F.col("text"))).withColumn("_key", sample_key(seed, "doc_id", "text"))
-    slim = stored(docs.select("doc_id", "source", "size", F.col("_key").alias("key")), "mix-sizes")
-    plan = mix_plan(slim, weights, share, max_epochs)
-    return apply_plan(docs.withColumnRenamed("_key", "key"), plan).drop(*[n for n in names if n == "_key"])
+    docs = docs.withColumn("size", word_count(F.col("text"))).withColumn("key", sample_key(seed, "doc_id", "text"))
+    plan = mix_plan(stored(docs.select("source", "size", "key"), "mix-sizes"), weights, share, max_epochs)
+    return apply_plan(docs, plan)
 
 
 def mix_plan(slim: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
@@ -114,11 +112,17 @@ def apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     plan = plan.withColumnRenamed("source", "_source")
     bucket = F.pmod("key", F.col("buckets"))
     extra = ((bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (F.col("key") <= F.col("cut_key"))))
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
+    joined = docs.join(small(plan), docs["source"].eqNullSafe(plan["_source"]))
     return (joined.withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long"))
             .drop("_source", "whole", "buckets", "cut_bucket", "cut_key", "key"))
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its own columns."""
+    taken = mix(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return taken.select(docs.columns)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes."""
     docs = load(spark, folder, "documents").select("doc_id", "source", "text")

@@ -132,6 +132,14 @@ def redact(docs: DataFrame, spans: str = "spans") -> DataFrame:
     return docs.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """All documents, with their secrets redacted and ``n_chars`` set anew where it exists."""
+    clean = redact(find_secrets(docs))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
+
+
 def _joined(spans: str | Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skidex.llm.shingles import mixed, shingle_sets
-from skidex.llm.tables import load, stored
+from skidex.llm.tables import load, small, stored
 from skidex.operators.graph import connected_groups
 
 FREQUENT = 1 << 16  # shingles known by frequency; the others are ordered by hash
 BITMAP = 2048
 BLOCK = 2048
-BROADCAST_ROWS = 1_000_000
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -119,10 +118,8 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, perc
     wanted = left.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(nodes, "node")
     wanted = stored(wanted.select("node", "source", "size", "a", "b"), "join-nodes")
     sources = wanted.select(F.col("source.doc_id").alias("_id"), F.col("source.text_hash").alias("_hash"))
-    if wanted.count() <= BROADCAST_ROWS:
-        sources = F.broadcast(sources)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
-        sources, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi")
+        small(sources), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +204,7 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row.
+    """(doc_id, n_shingles, component_id, text_hash) of every row.
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100; component_id is the lowest doc_id that links lead to.  Empty and null
@@ -249,10 +246,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = nodes.select("node", "doc_id", *digest).join(components(links), "node", "left").withColumn("label", label)
     lowest = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     placed = placed.join(lowest, "label").select(*digest, "component_id")
-    return (sets.select("doc_id", *digest).join(placed, digest, "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (sets.select("doc_id", "text_hash", *digest).join(placed, digest, "left")
+            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+                    "text_hash"))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near-duplicates: of every group, the one with the lowest id stays.
+
+    Documents without text are in no group and stay.
+    """
+    groups = stored(similar_groups(docs, width, percent), "join-groups")
+    copies = (groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    kept = docs.join(small(copies), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    if groups.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: four-word shingles, similarity of 0.85 or more."""
-    return similar_groups(load(spark, folder, "documents"), width=4, percent=85)
+    return similar_groups(load(spark, folder, "documents"), width=4, percent=85).drop("text_hash")

@@ -24,6 +24,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for a broadcast if it has at most ``rows`` (short) rows, else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def with_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add each row's 0-based place in the global order of the ``order`` columns.
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skidex.llm.tables import load, stored
 
@@ -178,16 +179,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
     return weights
 
 
-def with_features(docs: DataFrame, terms: list[str], keep: str) -> DataFrame:
-    """(keep, features) of each row's text."""
+def with_features(docs: DataFrame, terms: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and the features of each row's text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(terms)
         for batch in batches:
-            found = [scorer.features(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(found, pa.list_(pa.float64()))], names=[keep, "features"])
+            found = [scorer.features(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))], names=[*keep, "_features"])
 
-    kind = docs.schema[keep].dataType.simpleString()
-    return docs.select(keep, "text").mapInArrow(run, f"{keep} {kind}, features array<double>")
+    kept = docs.select(*keep)
+    schema = T.StructType([*kept.schema.fields, T.StructField("_features", T.ArrayType(T.DoubleType()))])
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> tuple[list[str], list[float]]:
@@ -198,18 +200,21 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> tuple[list[
     """
     sample = labelled_sample(docs, labels, rows)
     terms = learn_lexicon(sample)
-    scored = with_features(sample, terms, "toxic").collect()  # at most ``rows`` short rows
+    scored = with_features(sample, terms, ["toxic"]).collect()  # at most ``rows`` short rows
     if not any(row["toxic"] for row in scored):
         return terms, [0.0] * len(FEATURES) + [-5.0]
-    x, y = np.array([row["features"] for row in scored]), np.array([float(row["toxic"]) for row in scored])
+    x, y = np.array([row["_features"] for row in scored]), np.array([float(row["toxic"]) for row in scored])
     return terms, fit_logistic(x, y).tolist()
 
 
-def score(docs: DataFrame, terms: list[str], weights: list[float]) -> DataFrame:
-    """(doc_id, score): chance that a document is toxic; null and empty texts get that of no hits."""
-    total = F.aggregate(F.zip_with("features", F.array(*[F.lit(w) for w in weights[:-1]]), lambda a, b: a * b),
+def score(docs: DataFrame, terms: list[str], weights: list[float], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and ``_score``, the chance that a document is toxic.
+
+    Null and empty texts get the score of texts without hits.
+    """
+    total = F.aggregate(F.zip_with("_features", F.array(*[F.lit(w) for w in weights[:-1]]), lambda a, b: a * b),
                         F.lit(weights[-1]), lambda a, b: a + b)
-    return with_features(docs, terms, "doc_id").select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    return with_features(docs, terms, keep).select(*keep, (1 / (1 + F.exp(-total))).alias("_score"))
 
 
 def held_out() -> Column:
@@ -217,9 +222,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents that score under ``threshold``, with all their columns."""
+    terms, weights = train(docs, labels.where(~held_out()))
+    return score(docs, terms, weights, docs.columns).where(F.col("_score") < threshold).select(docs.columns)
+
+
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that aren't held out."""
     docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
     terms, weights = train(docs, labels.where(~held_out()))
-    return score(docs, terms, weights).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return score(docs, terms, weights, ["doc_id"]).select(
+        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= threshold).cast("int").alias("predicted"))
