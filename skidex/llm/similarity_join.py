@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skidex.llm.links import components
 from skidex.llm.shingles import mixed, shingle_sets
 from skidex.llm.tables import load, small, stored
-from skidex.operators.graph import connected_groups
 
 FREQUENT = 1 << 16  # shingles known by frequency; the others are ordered by hash
 BITMAP = 2048
@@ -139,13 +139,6 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, perc
             .where(_alike(common, F.col("size_x"), F.col("size_y"), percent)).select("x", "y"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, label) of all linked nodes; label is the component's lowest node."""
-    ends = F.explode(F.array("x", "y")).alias("feature_id")
-    rows = links.select(ends, F.lit("").alias("source_type"), F.col("y").alias("source_id"))
-    return connected_groups(rows).withColumnRenamed("feature_id", "node")
-
-
 def across(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes behind one shingle that lie in different components and may be alike.
 

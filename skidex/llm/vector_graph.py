@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skidex.llm.links import components
 from skidex.llm.similarity_join import grouped
 from skidex.llm.tables import load, stored
-from skidex.operators.graph import connected_groups
 
 DEGREE = 24
 BEAM = 32
@@ -232,8 +232,7 @@ def find_links(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> Dat
 
     found = stored(dealt.mapInArrow(link, "node long, n long, to long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n").alias("n"))
-    ends = F.explode(F.array("node", "to")).alias("feature_id")
-    labels = connected_groups(found.where("node != to").select(ends, F.lit("").alias("source_type"), F.col("to").alias("source_id")))
+    labels = components(found.where("node != to").select(F.col("node").alias("x"), F.col("to").alias("y")))
     group = F.coalesce("group", "node")
     joined = (placed.drop("cells").join(counts, "node", "left")
               .join(labels.toDF("node", "group"), "node", "left").withColumn("group", group))
