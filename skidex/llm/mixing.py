@@ -119,8 +119,9 @@ def apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its own columns."""
-    taken = mix(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return taken.select(docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_row"))
+    taken = mix(rows).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return taken.select("_row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,7 @@ def random_score(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / F.size(steps)
 
 
-def find_secrets(docs: DataFrame, least_score: float = 0.5, drop: tuple[str, ...] = ()) -> DataFrame:
+def find_secrets(docs: DataFrame, least_score: float = 0.25, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``base`` and ``spans`` (base ones and random strings) to every document.
 
     Spans are ordered by start, then by kind, and carry the secret's text.  A null or empty text has
@@ -134,8 +134,9 @@ def redact(docs: DataFrame, spans: str = "spans") -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """All documents, with their secrets redacted and ``n_chars`` set anew where it exists."""
-    clean = redact(find_secrets(docs))
-    if "n_chars" in docs.columns:
+    rest = [c for c in docs.columns if c != "text"]
+    clean = redact(find_secrets(docs.select("text", F.struct(*rest).alias("_row")))).select("text", "_row.*")
+    if "n_chars" in rest:
         clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)
 

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skidex.llm.tables import load, with_positions
+from skidex.llm.tables import load, small, with_positions
 
 # Common words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from in is it of on or that the this to was were with
@@ -24,18 +24,23 @@ CHAIN = 3
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
-    """Sorted distinct 32-bit hashes of the chains, as fixed-width hex.
+    """Sorted distinct 32-bit hashes of the chains.
 
     The start of the text counts as an anchor, so every text with a word has a signature.  Null and
     empty texts, and texts without letters or digits, have none.
     """
     breaks = F.translate(F.lower(text), ".|\n~", "~~~ ")
     words = F.regexp_replace(F.concat(F.lit("~"), breaks), r"[^\p{L}\p{M}\p{N}~]+", " ")
-    # anchors, or a row of them, become one mark before the content word that follows
-    marked = F.regexp_replace(words, r"(?: (?:" + "|".join(ANCHORS) + r")(?= |~|$)| ?~)+ ?", " ~")
+    # anchors become marks, and a row of them one mark before the content word that follows
+    marks = F.regexp_replace(words, r" (?:" + "|".join(ANCHORS) + r")(?= |~|$)", "~")
+    marked = F.regexp_replace(marks, r" *~[ ~]*", " ~")
     chains = F.regexp_extract_all(marked, F.lit(r"~(?=([^ ~]+(?: ~?[^ ~]+){0,%d}))" % (chain - 1)), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(
-        chains, lambda c: F.lpad(F.lower(F.hex(F.hash(F.translate(c, "~", "")).bitwiseAND(0xFFFFFFFF))), 8, "0"))))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, "~", "")))))
+
+
+def as_text(found: Column | str) -> Column:
+    """A signature set as fixed-width hex."""
+    return F.array_join(F.transform(found, lambda h: F.lower(F.right(F.hex(h.cast("long") + (1 << 32)), F.lit(8)))), "")
 
 
 def size_class(size: Column, least: float) -> Column:
@@ -69,7 +74,7 @@ def with_next_start(docs: DataFrame, share: int = 4) -> DataFrame:
     after = placed.select(F.when(F.col("place") == last, 0).otherwise(F.col("place") + 1).alias("place"),
                           F.col("place").alias("_to"), F.floor(F.col("n_chars") / share).alias("_wanted"))
     keys = placed.join(after, "place").withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
-    full = docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (docs["_text"] == keys["_hash"])).drop("_id", "_hash", "_text")
+    full = docs.join(small(keys), docs["doc_id"].eqNullSafe(keys["_id"]) & (docs["_text"] == keys["_hash"])).drop("_id", "_hash", "_text")
     full = full.withColumn("fingerprint", signatures(F.col("text")))
     heads = (full.select(F.col("_to").alias("place"), F.expr("left(text, int(_wanted))").alias("next_start"),
                          F.col("fingerprint").alias("next_fingerprint")).dropDuplicates(["place"]))
@@ -86,7 +91,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("edited", F.concat(kept, "next_start"))
     docs = docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                        signatures(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
-    return docs.select("doc_id", "n_chars", "edited_sha256", F.array_join("fingerprint", "").alias("fingerprint"),
-                       F.array_join("edited_fingerprint", "").alias("edited_fingerprint"),
+    return docs.select("doc_id", "n_chars", "edited_sha256", as_text("fingerprint").alias("fingerprint"),
+                       as_text("edited_fingerprint").alias("edited_fingerprint"),
                        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -15,10 +15,12 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-# The tokenizer's own split pattern, applied to lower-cased text.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The tokenizer's own split pattern, applied to lower-cased words between line ends.
+PIECE = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Characters on which lower-casing and normalization act one by one.
-PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ\n\t]*")
+PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ\t]*")
+# Stands between words; no id has such bytes.
+BREAK = b"\xff\xff\xff\xff"
 END_ID = 1
 
 
@@ -33,7 +35,7 @@ class WordEncoder:
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.has_special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)").search
         self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": BREAK}
         self.max_words = max_words
 
     def _alone(self, text: str) -> bytes:
@@ -55,28 +57,29 @@ class WordEncoder:
                 start = end
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > self.max_words:
-            self.words = {"": b""}
-            words = words | self.current
-        if len(self.pieces) > self.max_words:
-            self.pieces = {}
-        split = {}
-        for word in words:
-            if (word.isascii() or PLAIN.fullmatch(word)) and not self.has_special(word):
-                split[word] = PIECE.findall(word.lower())
-            else:
-                self.words[word] = self._alone(word)
-        unseen = {piece for pieces in split.values() for piece in pieces} - self.pieces.keys()
+        plain = [word for word in words if word.isascii() or PLAIN.fullmatch(word)]
+        joined = "\n".join(plain)
+        if self.has_special(joined):
+            plain = [word for word in plain if not self.has_special(word)]
+            joined = "\n".join(plain)
+        for word in words.difference(plain):
+            self.words[word] = self._alone(word)
+        if not plain:
+            return
+        pieces = PIECE.findall(joined.lower())
+        unseen = set(pieces) - self.pieces.keys()
         if unseen:
             self._learn_pieces(list(unseen))
-        for word, pieces in split.items():
-            self.words[word] = b"".join([self.pieces[piece] for piece in pieces])
+        ids = b"".join([self.pieces[piece] for piece in pieces])
+        self.words.update(zip(plain, ids.split(BREAK)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: empty) followed by the end id."""
+        if len(self.words) > self.max_words:
+            self.words, self.pieces = {"": b""}, {"\n": BREAK}
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.current = set().union(*split)
-        unseen = self.current - self.words.keys()
+        known = self.words
+        unseen = {word for parts in split for word in parts if word not in known}
         if unseen:
             self._learn(unseen)
         end, words = np.array([END_ID], dtype="<u4").tobytes(), self.words
