@@ -40,7 +40,10 @@ def feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_validate(TB.feature_lines(spark, data_dir))
+    """Write rejected elements with their text and reasons to a quarantine table; return the reasons."""
+    path = S.work_dir(spark, "quarantine")
+    FT.quarantine(TB.feature_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("line_id", "reasons")
 
 
 def feature_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,9 +243,9 @@ _INDEXES: dict = {}
 
 
 def search_index(spark: SparkSession, data_dir: str):
-    """The written search index of a folder's catalog, built once per session and folder."""
+    """The written search index of a folder's catalog, built once for each state of its files."""
     from skidex.operators import index as X
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, TB.version(spark, data_dir, "catalog_features"))
     if key not in _INDEXES:
         _INDEXES[key] = X.build_and_write(TB.catalog_features(spark, data_dir), S.work_dir(spark, "search-index"))
     return _INDEXES[key]

@@ -98,13 +98,6 @@ def gram_postings(features: DataFrame, n: int = GRAM_CHARS) -> DataFrame:
                            F.col("id").alias("feature_id"))
 
 
-def _vocabulary_keys(postings: DataFrame) -> DataFrame:
-    vocab = postings.select("token").distinct()
-    keys = F.transform(F.sequence(F.lit(1), F.least(F.length("token"), F.lit(PREFIX_KEY_CHARS))),
-                       lambda i: F.substring(F.col("token"), 1, i))
-    return vocab.where(F.length("token") > 0).select("token", F.explode(keys).alias("key"))
-
-
 def posting_counts(postings: DataFrame, key: str) -> DataFrame:
     """(key, df): number of postings per token or gram."""
     return postings.groupBy(key).agg(F.count(F.lit(1)).alias("df"))
@@ -144,12 +137,6 @@ def all_terms_prefix(terms: Column, tokens: Column) -> Column:
     return (F.size(terms) > 0) & F.forall(terms, lambda t: F.exists(tokens, lambda k: k.startswith(t)))
 
 
-def prefix_hits(queries: DataFrame, postings: DataFrame, features: DataFrame) -> DataFrame:
-    """(q, feature_id) where every term of q is a prefix of some token of the feature."""
-    pairs = matched_pairs(queries, features, postings, fallback=False)
-    return pairs.where("is_prefix").select("q", "feature_id")
-
-
 def _gram_choice(queries: DataFrame) -> DataFrame:
     """Per long query: gram length n (3, or the longest literal run when shorter, 0 when the
     query is all wildcards), its candidate grams and the pattern's minimum text length."""

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that scans into fewer partitions than the session has cores.
-
-    A small Parquet file is one split, which would leave the JSON parsing of every row to one
-    or two tasks; large inputs already have many splits and are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+def version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    files = load(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def feature_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,14 +27,14 @@ def _stats(*lengths_by_activity):
 
 
 def test_total_length_and_rank(spark):
-    props = [{}, {"statistics": {}}, {"statistics": {"runs": {}}}, {"statistics": _stats([10.5])},
-             {"statistics": _stats([10.5, 15.3, 8.2])}, {"statistics": _stats([10.5], [5.0])},
-             {"statistics": _stats([None, 10.0])}, {"statistics": _stats([-5.0])},
-             {"statistics": {"runs": {"byActivity": {"x": {"byDifficulty": {"e": {"lengthInKm": "10"}}}}}}},
-             {"statistics": {"lifts": {"byType": {"chair": {"lengthInKm": 3.0}}}}}]
+    props = [{}, {"statistics": {}}, {"statistics": {"runs": {}}}, {"statistics": _stats([0.25])},
+             {"statistics": _stats([1.5], [2.25, 4.0], [0.75])}, {"statistics": _stats([7.0, None], [])},
+             {"statistics": _stats([None])}, {"statistics": _stats([3.0, -4.5])},
+             {"statistics": {"runs": {"byActivity": {"x": {"byDifficulty": {"e": {"lengthInKm": "6"}}}}}}},
+             {"statistics": {"lifts": {"byType": {"chair": {"lengthInKm": 2.5}}}}}]
     df = spark.createDataFrame([(json.dumps(p),) for p in props], "p string")
     got = [r[0] for r in df.select(R.total_run_length(F.parse_json("p"))).collect()]
-    expected = [0.0, 0.0, 0.0, 10.5, 34.0, 15.5, 10.0, -5.0, 0.0, 0.0]
+    expected = [0.0, 0.0, 0.0, 0.25, 8.5, 7.0, 0.0, -1.5, 0.0, 0.0]
     assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, expected))
     lengths = spark.createDataFrame([(x,) for x in [0.0, -5.0, 10.0, 50.0, 100.0, 1000.0, 99.0]], "km double")
     ranks = [r[0] for r in lengths.select(R.rank_from_length(F.col("km"))).collect()]
@@ -116,13 +116,13 @@ def test_validation_reasons(spark):
 
 def test_source_links_as_text(spark):
     doc = _feature({"id": "s", "type": "skiArea", "sources": [
-        {"type": "trailatlas.org", "id": 17721}, {"type": "openstreetmap", "id": "way/1"},
+        {"type": "trailatlas.org", "id": 900417}, {"type": "openstreetmap", "id": "way/1"},
         {"type": "openstreetmap", "id": "way/1"}, {"type": None, "id": "x"}, {"type": "osm", "id": None},
         {"type": "big", "id": 12345678901234567890}]})
     rows = FT.source_refs(_lines(spark, [doc])).collect()
     assert sorted((r.source_type, r.source_id) for r in rows) == [
         ("big", "12345678901234567890"), ("openstreetmap", "way/1"), ("openstreetmap", "way/1"),
-        ("trailatlas.org", "17721")]
+        ("trailatlas.org", "900417")]
     assert FT.source_refs_distinct(_lines(spark, [doc])).count() == 3
 
 

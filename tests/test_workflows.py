@@ -9,13 +9,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from skidex import jobs
 from skidex.operators import graph as GR
 from skidex.operators import imports as I
 from skidex.operators import sketches as K
 from skidex.operators import sync as Y
 from skidex.plans import snapshot as P
 from skidex.sources import geojson as G
+from skidex.sources import tables as TB
 from skidex.streaming import imports as SI
+from tests.conftest import data_dir
 
 CATALOG_SCHEMA = ("id string, type string, searchable_text string, tokens array<string>, geometry_json string, "
                   "properties_json string, rank double, import_id string, created_at timestamp, updated_at timestamp")
@@ -173,7 +176,7 @@ def test_connected_groups_on_a_long_chain(spark):
 def test_geojson_collections_and_export_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="collections-")
     collection = {"type": "FeatureCollection", "features": [
-        json.loads(feature("a", "Alp", sources=[("trailatlas.org", 17721)])),
+        json.loads(feature("a", "Alp", sources=[("trailatlas.org", 900417)])),
         {"type": "Feature", "properties": {"id": "b", "type": "run", "name": None},
          "geometry": {"type": "Polygon", "coordinates": [[[1, 2, 3], [4, 5, 6], [1, 2, 3]]]}}]}
     with open(os.path.join(folder, "c1.geojson"), "w") as fh:
@@ -188,7 +191,7 @@ def test_geojson_collections_and_export_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "features")
     G.write_features(G.export_features(catalog), out)
     back = {json.loads(r.value)["properties"]["id"]: json.loads(r.value) for r in spark.read.text(out).collect()}
-    assert back["a"]["properties"]["sources"][0]["id"] == 17721
+    assert back["a"]["properties"]["sources"][0]["id"] == 900417
     assert back["b"]["geometry"] is None and back["b"]["properties"]["name"] is None
     assert set(back["a"]) == {"type", "properties", "geometry"} and back["a"]["type"] == "Feature"
 
@@ -213,3 +216,36 @@ def test_hot_id_and_hot_file_stay_exact(spark):
     hot_lines = [r for r in ordered if json.loads(r[3])["properties"]["id"] == "hot"]
     won = {r.id: (r.line_id, r.n_versions) for r in I.import_winners(lines, files, "imp").collect()}
     assert won["hot"] == (hot_lines[-1][0], len(hot_lines)) and len(won) == 1 + n - n // 3
+
+
+def test_large_collections_are_read_whole_and_truncated_ones_fail(spark):
+    # a made-up collection beyond 128 MB of text
+    element = json.dumps({"type": "Feature", "properties": {"id": "x", "name": "n" * 9000}, "geometry": None})
+    folder = tempfile.mkdtemp(prefix="collections-")
+    with open(os.path.join(folder, "large.geojson"), "w") as fh:
+        fh.write('{"features": [' + ",".join([element] * 15500) + "]}")
+    with open(os.path.join(folder, "cut.geojson"), "w") as fh:
+        fh.write('{"features": [' + element)
+    assert G.read_collections(spark, [os.path.join(folder, "large.geojson")]).count() == 15500
+    with pytest.raises(Exception):
+        G.read_collections(spark, [os.path.join(folder, "cut.geojson")]).collect()
+
+
+def test_refresh_drops_rows_of_an_earlier_attempt(spark):
+    lines = spark.createDataFrame([(1, "f", 0, feature("kept", "Alp"))], "line_id long, file_name string, file_pos long, feature_json string")
+    files = spark.createDataFrame([("f", "imp", 0, None, T1)], "file_name string, import_id string, file_order long, "
+                                  "exported_at timestamp, arrived_at timestamp")
+    first = P.refresh(lines, files, TB.load(spark, data_dir("sf0.001"), "catalog_features").limit(0), "imp", T1).features
+    stale = first.withColumn("id", F.lit("stale")).union(first)
+    result = P.refresh(lines, files, stale, "imp", T1).features
+    assert [r["id"] for r in result.collect()] == ["kept"]
+
+
+def test_search_index_follows_the_catalog(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    catalog = TB.load(spark, data_dir("sf0.001"), "catalog_features")
+    catalog.write.parquet(f"{folder}/catalog_features.parquet")
+    before = jobs.search_index(spark, folder)
+    assert jobs.search_index(spark, folder) is before
+    catalog.limit(1).write.mode("append").parquet(f"{folder}/catalog_features.parquet")
+    assert jobs.search_index(spark, folder) is not before
