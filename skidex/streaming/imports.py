@@ -7,10 +7,10 @@ columns and appends them to an update log under ``batch_id=<n>``; invalid elemen
 quarantine log.  A replayed batch rewrites its own folder with the same content, so replays
 are harmless, and the checkpoint makes a restart resume at the first unapplied file.
 
-The catalog is read by merging the log onto the base snapshot: per id the version of the
-latest batch wins, ``created_at`` is kept from the base (or the first batch that wrote the
-id) and links of a written id are exactly those of its latest version.  Each batch writes
-only its own rows, so the cost of a batch does not grow with the catalog.
+The catalog is read by merging the log onto the base snapshot: per id the version that arrived
+last wins, whatever batch applied it, ``created_at`` is kept from the base (or the first batch that
+wrote the id) and links of a written id are exactly those of its winning version.  Each batch
+writes only its own rows, so the cost of a batch does not grow with the catalog.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from skidex.operators import catalog as C
 from skidex.operators import features as FT
 from skidex.operators import imports as I
 from skidex.operators import sync as Y
+from skidex.sources import tables as TB
 
 DROP_SCHEMA = TY.StructType([
     TY.StructField("line_id", TY.LongType()),
@@ -42,10 +43,10 @@ def apply_batch(batch: DataFrame, batch_id: int, state_root: str, import_id: str
     valid = (checked.where(F.size("reasons") == 0).drop("reasons")
              .withColumn("id", FT.feature_id(F.col("doc")))
              .withColumn("type", F.try_variant_get(F.col("doc"), "$.properties.type", "string")))
-    winners = I.last_write_wins(valid, ARRIVAL_ORDER, payload=["type", "doc"])
-    derived = Y.derive_winners(winners)
+    winners = I.last_write_wins(valid, ARRIVAL_ORDER, payload=["type", "doc", *ARRIVAL_ORDER])
+    derived = Y.derive_winners(winners, keep=tuple(ARRIVAL_ORDER))
     rows = derived.select("id", "type", "name", "searchable_text", "tokens", "geometry_json", "properties_json",
-                          "rank", F.lit(import_id).alias("import_id"),
+                          "rank", *ARRIVAL_ORDER, F.lit(import_id).alias("import_id"),
                           F.lit(apply_time).cast("timestamp").alias("applied_at"), "props")
     rows = rows.persist()
     rows.drop("props").write.mode("overwrite").parquet(f"{state_root}/log/batch_id={batch_id}")
@@ -69,10 +70,9 @@ def start(spark: SparkSession, drop_folder: str, state_root: str, import_id: str
 
 
 def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing applied yet
-        return spark.createDataFrame([], schema)
+    """A log's rows; none before the first batch.  An unreadable log is an error."""
+    log = TB.read_if_there(spark, path)
+    return spark.createDataFrame([], schema) if log is None else log
 
 
 def read_state(spark: SparkSession, state_root: str, catalog: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,11 +80,11 @@ def read_state(spark: SparkSession, state_root: str, catalog: DataFrame, links:
     log = _log(spark, f"{state_root}/log",
                "id string, type string, name string, searchable_text string, tokens array<string>, "
                "geometry_json string, properties_json string, rank double, import_id string, "
-               "applied_at timestamp, batch_id int")
+               "applied_at timestamp, batch_id int, arrived_at timestamp, file_name string, file_pos long")
     cols = ["type", "name", "searchable_text", "tokens", "geometry_json", "properties_json", "rank", "import_id",
             "applied_at", "batch_id"]
     latest = (log.groupBy("id")
-              .agg(F.max_by(F.struct(*cols), "batch_id").alias("v"), F.min("applied_at").alias("first_at"))
+              .agg(F.max_by(F.struct(*cols), F.struct(*ARRIVAL_ORDER)).alias("v"), F.min("applied_at").alias("first_at"))
               .select("id", *[F.col(f"v.{c}").alias(c) for c in cols], "first_at"))
     base = C.current(catalog)
     old = base.select(*[F.col(c).alias(f"o_{c}") for c in C.CATALOG_COLUMNS])

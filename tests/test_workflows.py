@@ -18,6 +18,7 @@ from skidex.plans import snapshot as P
 from skidex.sources import geojson as G
 from skidex.sources import tables as TB
 from skidex.streaming import imports as SI
+from skidex.streaming import requests as SR
 from tests.conftest import data_dir
 
 CATALOG_SCHEMA = ("id string, type string, searchable_text string, tokens array<string>, geometry_json string, "
@@ -117,6 +118,43 @@ def test_stream_import_restarts_and_replays(spark):
     assert again == {k: v.name for k, v in rows.items()}
 
 
+def test_stream_import_ignores_how_files_were_grouped(spark):
+    # made-up arrivals: the file that arrived first is applied in the later batch
+    newer = [(1, "f2", 0, feature("a", "newer", sources=[("openstreetmap", "way/2")]), T2)]
+    older = [(2, "f1", 0, feature("a", "older", sources=[("openstreetmap", "way/1")]), T1)]
+    base, links = spark.createDataFrame([], CATALOG_SCHEMA), spark.createDataFrame([], LINK_SCHEMA)
+    for batches in ([newer, older], [older, newer], [older + newer]):
+        state = tempfile.mkdtemp(prefix="stream-")
+        for number, rows in enumerate(batches):
+            SI.apply_batch(spark.createDataFrame(rows, SI.DROP_SCHEMA), number, state, "stream-1", T2)
+        features, found = SI.read_state(spark, state, base, links)
+        assert [r["name"] for r in features.collect()] == ["newer"]
+        assert [r["source_id"] for r in found.collect()] == ["way/2"]
+
+
+def test_an_unreadable_stream_log_is_an_error(spark):
+    state = tempfile.mkdtemp(prefix="stream-")
+    base, links = spark.createDataFrame([], CATALOG_SCHEMA), spark.createDataFrame([], LINK_SCHEMA)
+    assert SI.read_state(spark, state, base, links)[0].count() == 0
+    os.makedirs(f"{state}/log/batch_id=0")
+    # a deliberately corrupted file
+    with open(f"{state}/log/batch_id=0/part-0.parquet", "w") as fh:
+        fh.write("no parquet")
+    with pytest.raises(Exception):
+        SI.read_state(spark, state, base, links)[0].collect()
+
+
+def test_late_and_repeated_request_files_count_once(spark):
+    root = tempfile.mkdtemp(prefix="requests-")
+    # made-up log: days after the newest file, an old one arrives, with a copy of a counted request
+    rows = [(1, "Alp", T2, T2), (2, "alp", T2, T2), (3, "alp", T1, T1)]
+    for part in (rows[:2], rows[1:]):
+        spark.createDataFrame(part, SR.SEARCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/drop")
+        SR.count_queries_hourly_stream(spark, f"{root}/drop", f"{root}/out")
+    counts = {(r["hour"], r["q"]): r["n_requests"] for r in SR.read_hourly_counts(spark, f"{root}/out").collect()}
+    assert counts == {(T2, "alp"): 2, (T1, "alp"): 1}
+
+
 def test_misra_gries_bounds(spark):
     rng = random.Random(7)
     items = ["hot"] * 3000 + ["warm"] * 400 + [f"c{rng.randint(0, 5000)}" for _ in range(6600)]
