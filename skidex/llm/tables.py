@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from skidex.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -18,9 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Later steps read finished files, so losing an executor never recomputes (or renumbers) them.
+    Nothing reads the write's shuffle files again, so Spark removes them at its end.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
