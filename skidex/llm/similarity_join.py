@@ -213,9 +213,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = stored(nodes, "join-sets")
     group = ["size", "prefix_a", "prefix_b"]
     heads = nodes.groupBy(*group).agg(F.min(F.struct("doc_id", "node"))["node"].alias("head"))
-    entries = nodes.join(heads, group).select("node", "head", "doc_id", "size", F.explode("prefix").alias("shingle"))
+    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "shingle"), "join-entries")
+    # most entries share no shingle, so the rest of a node's columns joins after them
+    owners = nodes.select("node", "doc_id", *group).join(heads, group).select("node", "head", "doc_id", "size")
+    entries = stored(entries.join(shared, "shingle").join(owners, "node"), "join-entries")
 
     # every group against one head behind each shingle, every member against the head of its group
     first = entries.where("node = head").groupBy("shingle").agg(F.min(F.struct("doc_id", "node", "size")).alias("first"))
