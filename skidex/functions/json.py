@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string, a number or what stands between them.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]++'
+DOUBLE_TEXT = r"^-?[0-9.]+(\.0|E-?[0-9]+)$"
 NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -86,3 +89,21 @@ def object_values(v: Column, path: str) -> Column:
 
 def to_json_text(v: Column) -> Column:
     return F.to_json(v)
+
+
+def value_text(v: Column) -> Column:
+    """JSON text for comparing values: keys are sorted, and ``1e2`` and ``100.0`` read ``100``.
+
+    Numbers written with an exponent are rendered in plain digits from 1e-20 to 1e27 and kept beyond.
+    """
+    text = F.to_json(v)
+
+    def plain(token: Column) -> Column:
+        size = F.abs(token.try_cast("double"))
+        digits = (F.when(size == 0, "0.0").when(size.between(1e-20, 0.9), token.try_cast("decimal(38,37)").cast("string"))
+                  .otherwise(token.try_cast("decimal(38,10)").cast("string")))
+        return F.coalesce(F.rtrim(F.rtrim(digits, F.lit("0")), F.lit(".")), token)
+
+    tokens = F.regexp_extract_all(text, F.lit(JSON_TOKEN), F.lit(0))
+    rendered = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(DOUBLE_TEXT), plain(t)).otherwise(t)), "")
+    return F.when(text.rlike(r"[0-9](\.0|E-?[0-9]+)\b"), rendered).otherwise(text)

@@ -17,8 +17,10 @@ from skidex.operators import catalog as C
 from skidex.operators import features as FT
 from skidex.operators import imports as I
 from skidex.operators import lookup as L
+from skidex.operators import responses as RP
 from skidex.operators import search as Q
 from skidex.operators import sync as Y
+from skidex.plans import generations as GN
 from skidex.plans import migration as M
 from skidex.plans import snapshot as P
 from skidex.sources import geojson as G
@@ -152,7 +154,26 @@ def backfill_source_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_startup_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.migration_summary(TB.catalog_features(spark, data_dir), TB.catalog_links(spark, data_dir))
+    return M.summary(*M.migrate_store(TB.catalog_features(spark, data_dir), TB.catalog_links(spark, data_dir),
+                                      S.work_dir(spark, "migrated")))
+
+
+def _generation(spark: SparkSession, data_dir: str, which: str = ""):
+    """Features and links that a refresh from an import publishes (``which`` may be ``next_``)."""
+    lines, files = TB.load(spark, data_dir, f"{which}feature_lines"), TB.load(spark, data_dir, f"{which}feature_files")
+    winners = _winner_payloads(lines, files, I.resolve_import_id(files))
+    path = S.work_dir(spark, "generation")
+    winners.select("id", FT.source_entries(F.col("props")).alias("sources")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.select("id"), stored.select(F.col("id").alias("feature_id"), F.inline("sources")).distinct()
+
+
+def import_generation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GN.link_changes(_generation(spark, data_dir), _generation(spark, data_dir, "next_"))
+
+
+def purged_id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GN.redirects(_generation(spark, data_dir), _generation(spark, data_dir, "next_"))
 
 
 def text_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +235,11 @@ def link_check(spark: SparkSession, data_dir: str) -> DataFrame:
                         TB.catalog_links(spark, data_dir))
 
 
+def lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.lookup_responses(TB.lookup_requests(spark, data_dir), TB.catalog_features(spark, data_dir),
+                               TB.catalog_links(spark, data_dir))
+
+
 def lookup_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = L.entity_resolve(TB.lookup_requests(spark, data_dir), TB.catalog_features(spark, data_dir),
                                 TB.catalog_links(spark, data_dir))
@@ -295,6 +321,21 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_batch(requests, catalog, index=index)
 
 
+def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, catalog, index = _searched(spark, data_dir)
+    return RP.search_responses(requests, catalog, index)
+
+
+def search_answer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the answers change once the import's refresh of the catalog is published."""
+    from skidex.operators import index as X
+    requests, catalog, index = _searched(spark, data_dir)
+    lines, files, import_id = _import(spark, data_dir)
+    refreshed = P.refresh(lines, files, catalog, import_id, _run_time(files, import_id)).features
+    new_index = X.build_and_write(refreshed, S.work_dir(spark, "search-index"))
+    return RP.search_answer_diff(requests, catalog, refreshed, index, new_index)
+
+
 def search_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_short(TB.catalog_features(spark, data_dir), "ve")
 
@@ -344,6 +385,12 @@ def short_prefix_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return CA.write_cache(cache, S.work_dir(spark, "short-prefix-cache"), "prefix")
 
 
+def search_suggest_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.plans import caches as CA
+    requests, catalog, index = _searched(spark, data_dir)
+    return CA.search_suggest_prefixes(requests, CA.short_prefix_cache(catalog, index=index))
+
+
 def search_popular_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.plans import caches as CA
     requests, catalog, index = _searched(spark, data_dir)
@@ -394,6 +441,11 @@ def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unresolved_parents(TB.catalog_features(spark, data_dir))
 
 
+def region_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import reports as R
+    return R.region_statistics(TB.catalog_features(spark, data_dir))
+
+
 def rank_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.operators import reports as R
     return R.rank_by_type(TB.catalog_features(spark, data_dir))

@@ -11,6 +11,8 @@ from skidex.functions.scoring import HIDDEN_TYPES
 
 CATALOG_COLUMNS = ["id", "type", "name", "searchable_text", "tokens", "geometry_json", "properties_json",
                    "rank", "import_id", "created_at", "updated_at"]
+CATALOG_SCHEMA = ("id string, type string, name string, searchable_text string, tokens array<string>, geometry_json string, "
+                  "properties_json string, rank double, import_id string, created_at timestamp, updated_at timestamp")
 LINK_COLUMNS = ["feature_id", "source_type", "source_id"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skidex.functions import json as J
+from skidex.functions import rank as K
 from skidex.functions import reference_sql as RS
 from skidex.functions import text as T
 from skidex.operators import catalog as C
@@ -15,23 +16,18 @@ from skidex.operators import search as Q
 from skidex.operators.search import _QUERIES_SQL, _REQUESTS_SQL, SEARCH_BATCH_SQL
 
 
-def canonical_json(v) -> F.Column:
-    """JSON text with object keys sorted and numbers normalized, for comparing parsed values."""
-    return F.to_json(v)
-
-
 def catalog_change_report(catalog: DataFrame, lines: DataFrame, files: DataFrame, import_id: str) -> DataFrame:
     """inserted / updated / unchanged / removed for every id of the catalog or the import."""
     winners = I.import_winners(lines, files, import_id, payload=["doc"])
     new = winners.select(
         "id",
-        canonical_json(FT.props_of(F.col("doc"))).alias("n_props"),
-        canonical_json(J.at(F.col("doc"), "$.geometry")).alias("n_geom"),
+        J.value_text(FT.props_of(F.col("doc"))).alias("n_props"),
+        J.value_text(J.at(F.col("doc"), "$.geometry")).alias("n_geom"),
         J.string_at(F.col("doc"), "$.properties.name").alias("new_name"))
     old = catalog.select(
         "id",
-        canonical_json(F.try_parse_json("properties_json")).alias("o_props"),
-        canonical_json(F.try_parse_json("geometry_json")).alias("o_geom"),
+        J.value_text(F.try_parse_json("properties_json")).alias("o_props"),
+        J.value_text(F.try_parse_json("geometry_json")).alias("o_geom"),
         J.string_at(F.try_parse_json("properties_json"), "$.name").alias("old_name"),
         F.lit(True).alias("in_old"))
     new = new.withColumn("in_new", F.lit(True))
@@ -55,7 +51,7 @@ def late_file_overwrites(lines: DataFrame, files: DataFrame, import_id: str) ->
 def duplicate_feature_versions(lines: DataFrame) -> DataFrame:
     """Ids on two or more valid elements, with files and distinct versions (parsed JSON)."""
     valid = FT.valid_features(lines).select(
-        "id", "file_name", F.sha2(canonical_json(F.col("doc")), 256).alias("version"))
+        "id", "file_name", F.sha2(J.value_text(F.col("doc")), 256).alias("version"))
     return (valid.groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.countDistinct("file_name").alias("n_files"),
@@ -116,6 +112,34 @@ def unresolved_parents(catalog: DataFrame) -> DataFrame:
     return refs.join(catalog.select(F.col("id").alias("parent_id")), "parent_id", "left_anti").select("id", "parent_id")
 
 
+def region_statistics(catalog: DataFrame) -> DataFrame:
+    """Features by type and kilometres of runs per region, per country and over all.
+
+    A feature counts once in each row, however many of its places lie there; one without places
+    counts where the codes are null.
+    """
+    parsed = J.materialize(catalog.select("type", "properties_json"), "props", F.try_parse_json("properties_json"))
+    place = F.struct(F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("region"))
+    places = F.transform(J.array_at(F.col("props"), "$.places"),
+                         lambda p: F.struct(J.text_at(p, "$.iso3166_1Alpha2").alias("country"),
+                                            J.text_at(p, "$.iso3166_2").alias("region")))
+    located = parsed.select("type", F.when(F.size(places) == 0, F.array(place)).otherwise(places).alias("places"),
+                            F.when(F.col("type") == "skiArea", K.total_run_length(F.col("props"))).alias("km"))
+
+    def group(level, country, region):
+        return F.struct(F.lit(level).alias("level"), country.alias("country"), region.alias("region"))
+
+    none = F.lit(None).cast("string")
+    groups = F.array_distinct(F.concat(
+        F.transform("places", lambda p: group("region", p["country"], p["region"])),
+        F.transform("places", lambda p: group("country", p["country"], none)),
+        F.array(group("all", none, none))))
+    return (located.select("type", "km", F.inline(groups)).groupBy("level", "country", "region")
+            .agg(*[F.count_if(F.col("type") == t).alias(name) for t, name in (
+                ("skiArea", "n_ski_areas"), ("lift", "n_lifts"), ("run", "n_runs"), ("spot", "n_spots"))],
+                F.coalesce(F.sum("km"), F.lit(0.0)).alias("run_km")))
+
+
 def rank_by_type(catalog: DataFrame) -> DataFrame:
     band = F.least(F.floor(F.col("rank")), F.lit(4)).cast("int")
     return (C.upgrade_schema(catalog).groupBy("type", band.alias("band"))
@@ -167,6 +191,22 @@ def query_popularity(requests: DataFrame, k: int = 100) -> DataFrame:
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 
+REGION_STATISTICS_SQL = f"""
+WITH placed AS (
+  SELECT id, type, properties_json AS p, unnest(CASE WHEN coalesce(json_array_length(properties_json, '$.places'), 0) = 0
+    THEN ['{{}}'::JSON] ELSE json_extract(properties_json, '$.places[*]') END) AS place FROM catalog_features),
+coded AS (
+  SELECT id, type, p, place ->> '$.iso3166_1Alpha2' AS country, place ->> '$.iso3166_2' AS region FROM placed),
+grouped AS (
+  SELECT DISTINCT 'region' AS level, country, region, id, type, p FROM coded
+  UNION ALL SELECT DISTINCT 'country', country, NULL, id, type, p FROM coded
+  UNION ALL SELECT DISTINCT 'all', NULL, NULL, id, type, p FROM coded)
+SELECT level, country, region, count(*) FILTER (type = 'skiArea') AS n_ski_areas, count(*) FILTER (type = 'lift') AS n_lifts,
+       count(*) FILTER (type = 'run') AS n_runs, count(*) FILTER (type = 'spot') AS n_spots,
+       coalesce(sum({RS.run_length('p')}) FILTER (type = 'skiArea'), 0.0) AS run_km
+FROM grouped GROUP BY level, country, region
+"""
+
 IMPORT_FILE_REPORT_SQL = f"""WITH {RS.CHECKED_LINES},
 lines AS (SELECT r.line_id, r.file_name, f.import_id, f.file_order, r.file_pos, len(r.reasons) = 0 AS ok,
                  json_extract_string(r.fj, '$.properties.id') AS id

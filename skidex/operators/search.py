@@ -283,6 +283,12 @@ def _index_tables(catalog: DataFrame, index) -> tuple:
     return features, None, None, (None, None)
 
 
+def answers_from(queries: DataFrame, catalog: DataFrame, index=None, k: int = S.DEFAULT_K) -> DataFrame:
+    """Top k answers per distinct query, from a written index or from the catalog itself."""
+    features, tokens, trigrams, counts = _index_tables(catalog, index)
+    return answer_queries(queries, catalog, k, tokens, trigrams, features, counts)
+
+
 def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
     """Top k features for every logged request (a request logged twice answered once)."""
     normalized, queries = prepare_requests(requests)

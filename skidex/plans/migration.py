@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skidex.operators import catalog as C
 from skidex.operators import sync as Y
+from skidex.sources import catalog as store
 
 
 def migrate(catalog: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -22,9 +23,16 @@ def migrate(catalog: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]
     return features, new_links
 
 
-def migration_summary(catalog: DataFrame, links: DataFrame) -> DataFrame:
-    """Per feature: its tokens after migration and its number of links."""
+def migrate_store(catalog: DataFrame, links: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the migrated catalog and links as a generation of the store at ``root`` and read it back."""
     features, new_links = migrate(catalog, links)
+    spark = catalog.sparkSession
+    generation = store.write_and_publish(spark, root, C.current(features).select(*C.CATALOG_COLUMNS), new_links, "migration")
+    return store.read_generation(spark, generation)
+
+
+def summary(features: DataFrame, new_links: DataFrame) -> DataFrame:
+    """Per feature of a migrated catalog: its tokens and its number of links."""
     counts = new_links.groupBy("feature_id").agg(F.count(F.lit(1)).alias("n_links"))
     return (features.select("id", "tokens")
             .join(counts.withColumnRenamed("feature_id", "id"), "id", "left")

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["feature_lines", "feature_files", "catalog_features", "catalog_links", "search_requests",
-          "lookup_requests"]
+          "lookup_requests", "next_feature_lines", "next_feature_files"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
