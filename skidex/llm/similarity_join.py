@@ -213,8 +213,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = stored(nodes, "join-sets")
     group = ["size", "prefix_a", "prefix_b"]
     heads = nodes.groupBy(*group).agg(F.min(F.struct("doc_id", "node"))["node"].alias("head"))
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # one shuffle serves both the count and the join, as both read the same rows and columns of it
+    entries = nodes.where("node is not null").select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
+    shared = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low < high").select("shingle", "n"))
     # most entries share no shingle, so the rest of a node's columns joins after them
     owners = nodes.select("node", "doc_id", *group).join(heads, group).select("node", "head", "doc_id", "size")
     entries = stored(entries.join(shared, "shingle").join(owners, "node"), "join-entries")
