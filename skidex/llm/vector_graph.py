@@ -100,11 +100,18 @@ def build(points: np.ndarray) -> tuple[np.ndarray, int]:
     graph = np.full((n, DEGREE), -1)
     order = np.random.default_rng(3).permutation(n)
     order = np.r_[medoid, order[order != medoid]]
-    done = 1
-    while done < n:
-        batch = order[done:done + max(32, done)]
-        near = np.c_[search(points, graph, batch, medoid), np.repeat(order[None, max(0, done - 8):done], len(batch), 0)]
-        graph[batch] = prune(points, batch, near)
+    steps = [(1, min(n, 33))]
+    while steps[-1][1] < n:
+        steps.append((steps[-1][1], min(n, 2 * steps[-1][1])))
+    # nodes of one batch don't meet when they enter, so a second pass searches the whole graph
+    again = [(i, min(n, i + 1024)) for i in range(0, n, 1024)]
+    for step, (begin, end) in enumerate(steps + again):
+        batch = order[begin:end]
+        if step >= len(steps):
+            more = graph[batch]
+        else:
+            more = np.repeat(order[None, max(0, begin - 8):begin] if step else order[None, :end], len(batch), 0)
+        graph[batch] = prune(points, batch, np.c_[search(points, graph, batch, medoid), more])
         # the reverse edges join the lists of their ends
         source, target = np.repeat(batch, DEGREE), graph[batch].reshape(-1)
         source, target = source[target >= 0], target[target >= 0]
@@ -118,7 +125,6 @@ def build(points: np.ndarray) -> tuple[np.ndarray, int]:
             more = np.full((len(own), DEGREE), -1)
             more[at, place[part] - i] = source[part]
             graph[own] = prune(points, own, np.c_[graph[own], more])
-        done += len(batch)
     return graph, medoid
 
 
@@ -156,6 +162,19 @@ def in_range(points: np.ndarray, exact: np.ndarray, graph: np.ndarray, medoid: i
             yield i, np.flatnonzero(inside[k])
 
 
+def roots(lowest: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The lowest node of each node's group; ``lowest`` leads there step by step."""
+    while (lowest[nodes] != nodes).any():
+        nodes = lowest[nodes]
+    return nodes
+
+
+def unite(lowest: np.ndarray, nodes: np.ndarray) -> None:
+    """Make one group of the groups of all ``nodes``."""
+    ends = roots(lowest, nodes)
+    lowest[ends] = lowest[nodes] = ends.min()
+
+
 def _unit_nodes(vectors: DataFrame) -> DataFrame:
     """One node for each distinct vector and label, with its number of copies and unit vector."""
     plain = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("embedding"))
@@ -217,15 +236,16 @@ def find_links(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> Dat
             graph, medoid = build(points)
             count, lowest = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
             for i, near in in_range(points, exact, graph, medoid, least):
+                unite(lowest, np.r_[i, near])
                 if cross:
                     near = near[own[near] != own[i]]
                 if not len(near):
                     continue
-                lowest[i] = min(i, int(near[0]))
                 # two nodes may meet in several cells: only the first one that they share counts them
                 shared = (cells[near][:, :, None] == cells[i]) & (cells[near][:, :, None] >= 0)
                 first = np.where(shared.any(axis=2), cells[near], np.iinfo(np.int64).max).min(axis=1)
                 count[i] = copies[near[first == cell]].sum()
+            lowest = roots(lowest, lowest)
             has = np.flatnonzero((count > 0) | (lowest != np.arange(len(node))))
             if len(has):
                 yield pa.RecordBatch.from_arrays([pa.array(node[has]), pa.array(count[has]), pa.array(node[lowest[has]])], names=["node", "n", "to"])

@@ -44,3 +44,25 @@ def test_vector_links_and_odd_vectors(spark):
     by_id = {r["vec_id"]: r for r in found.collect()}
     assert len(by_id) == 405 and all(by_id[i]["n_links"] == 0 and by_id[i]["kept"] for i in (400, 401, 402, 403))
     assert by_id[404]["component_id"] == 0 and not by_id[404]["kept"]
+
+
+def test_vector_groups_follow_chains_and_stars(spark):
+    def turned(plane: int, degrees: float) -> np.ndarray:
+        return np.cos(np.radians(degrees)) * np.eye(24)[0] + np.sin(np.radians(degrees)) * np.eye(24)[plane]
+
+    # within 21.5 degrees vectors link: a chain's ends and a star's tips do not
+    chain = [turned(1, 15 * i) for i in (0, 2, 4, 6, 1, 3, 5)]
+    star = [*(turned(plane, 18) for plane in range(1, 9)), turned(1, 0)]
+    rng = np.random.default_rng(4)
+    loose = np.repeat(rng.normal(size=(60, 24)), 8, axis=0) + 0.27 * rng.normal(size=(480, 24))
+    points = np.concatenate([chain, star, loose])
+    labels = np.r_[np.zeros(len(chain)), np.ones(len(star)), np.full(len(loose), 2)].astype(int)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
+    lowest = np.arange(len(points))
+    while (lower := np.where(linked, lowest, len(points)).min(axis=1)).tolist() != lowest.tolist():
+        lowest = lower
+    rows = [(i, v.tolist(), int(labels[i])) for i, v in enumerate(points)]
+    found = vector_graph.find_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).orderBy("vec_id").collect()
+    assert [r["component_id"] for r in found] == lowest.tolist()
+    assert [r["n_links"] for r in found] == (linked.sum(axis=1) - 1).tolist()
