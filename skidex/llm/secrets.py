@@ -68,7 +68,7 @@ def labelled_strings(found: DataFrame) -> DataFrame:
     """(value, random): base secrets are random, long plain words and identifiers are not."""
     secrets = found.select(F.explode("base").alias("s")).select("s.value", F.lit(True).alias("random"))
     words = (found.select(F.explode("candidates").alias("s")).select("s.value", F.lit(False).alias("random"))
-             .where(F.col("value").rlike(IDENTIFIER)))
+             .where(F.col("value").rlike(IDENTIFIER)).distinct())
     return secrets.unionByName(words)
 
 
@@ -76,7 +76,8 @@ def train(labelled: DataFrame, trust: float = 0.5) -> list[float]:
     """Log-likelihood ratios (random over ordinary) of all character pairs, row by first character.
 
     Each model mixes its own transition frequencies with even ones; the random model does so at
-    ``1 - trust``, as few secrets show all the characters that others use.  Without labelled
+    ``1 - trust``, as few secrets show all the characters that others use.  Each ordinary count is one
+    lower, so a string doesn't count as ordinary by its own example.  Without labelled
     strings both models are even and every ratio is 0.
     """
     place = F.explode(F.sequence(F.lit(1), F.char_length("value") - 1))
@@ -86,7 +87,7 @@ def train(labelled: DataFrame, trust: float = 0.5) -> list[float]:
     counts = {True: [0.0] * size * size, False: [0.0] * size * size}
     known = F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")
     for row in pairs.where(known).collect():  # at most two rows for each pair of the alphabet
-        counts[row["random"]][ALPHABET.index(row["pair"][0]) * size + ALPHABET.index(row["pair"][1])] = row["count"]
+        counts[row["random"]][ALPHABET.index(row["pair"][0]) * size + ALPHABET.index(row["pair"][1])] = row["count"] - (not row["random"])
 
     def chance(own: list[float], at: int, weight: float) -> float:
         row = own[at // size * size:at // size * size + size]
@@ -101,20 +102,30 @@ def random_score(value: Column, ratios: list[float]) -> Column:
     codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
     steps = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
                        lambda a, b: F.get(table, a * len(ALPHABET) + b))
-    return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / F.size(steps)
+    return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda total, step: total + step), F.size(steps))
+
+
+def letters_score(value: Column, ratios: list[float]) -> Column:
+    """``random_score`` of the letters alone, in lower case: capitals and separators of identifiers
+    and paths are too rare in plain text to tell them from random ones."""
+    return random_score(F.regexp_replace(F.lower(value), "[^a-z]", ""), ratios)
 
 
 def find_secrets(docs: DataFrame, least_score: float = 0.25, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``base`` and ``spans`` (base ones and random strings) to every document.
 
     Spans are ordered by start, then by kind, and carry the secret's text.  A null or empty text has
-    none.  A random string needs a letter and a digit, so card and phone numbers stay out.
+    none.  A random string needs a letter, so card and phone numbers stay out; without a digit, its
+    letters alone must look random, at twice the score.  Such strings are then no examples of ordinary words.
     Documents are read once and stored without the ``drop`` columns; repeated rows get equal results.
     """
     found = stored(find_base(docs).drop(*drop), "secret-candidates")
-    ratios = train(labelled_strings(found))
-    mixed = F.filter("candidates", lambda c: c["value"].rlike("[0-9]") & c["value"].rlike("[A-Za-z]"))
-    added = F.filter(mixed, lambda c: random_score(c["value"], ratios) >= least_score)
+    labelled = labelled_strings(found)
+    first = train(labelled)
+    ratios = train(labelled.where(F.col("random") | (F.coalesce(letters_score(F.col("value"), first), F.lit(0.0)) < least_score)))
+    lettered = F.filter("candidates", lambda c: c["value"].rlike("[A-Za-z]"))
+    added = F.filter(lettered, lambda c: F.when(c["value"].rlike("[0-9]"), random_score(c["value"], ratios))
+                     .otherwise(letters_score(c["value"], ratios) / 2) >= least_score)
     return found.withColumn("spans", F.array_sort(F.concat("base", added))).drop("candidates")
 
 

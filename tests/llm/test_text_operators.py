@@ -5,11 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skidex.llm import (mixing, packing, secrets, shingles, similarity_join, spot_signatures, token_counts, token_store, toxicity,
                         word_tokens)
 from skidex.session import work_dir
+from tests.conftest import data_dir
 
 # Invented texts: empty, null, white space only, other scripts, special strings, long runs.
 TEXTS = ["", None, "  a  b \n\n c\n", "it's <|endoftext|>x <|startoftext|> y", "ÀÉ ß ſt İstanbul ΣΑΣ", "aaaaaaaaaaaa " * 30,
@@ -92,6 +94,16 @@ def test_random_strings_score_above_identifiers(spark):
     assert high > 0.25 > low
 
 
+def test_random_strings_of_letters_alone(spark):
+    # made-up credentials
+    hidden = ["QzLmPvRtWbYcXkKdJhGfNs", "XKQJVZWPLMTRBHDFGQXZ", "wQx/ZkVb+TqJfGhXmRpLc="]
+    plain = ["AbstractSingletonProxyFactoryBean", "MAX_CONNECTION_RETRIES_ALLOWED", "src/components/Button", "=" * 20, "a" + "=" * 20]
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select(F.lit("").alias("own"), "text")
+    rows = spark.createDataFrame([(value, f"see {value} here") for value in hidden + plain], "own string, text string")
+    found = secrets.redact(secrets.find_secrets(documents.union(rows))).where("own != ''").collect()
+    assert {r["own"]: r["text"] for r in found} == {v: "see [random] here" if v in hidden else f"see {v} here" for v in hidden + plain}
+
+
 def test_similar_groups_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = [f"w{i}" for i in rng.integers(0, 500, 120)]
