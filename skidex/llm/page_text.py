@@ -127,7 +127,7 @@ class Page:
         return table
 
     def main_text(self, odds: np.ndarray) -> str:
-        """Blocks of the nodes that the best consistent labelling keeps."""
+        """Blocks of the nodes that the best consistent labelling keeps, and text outside all elements."""
         yes, no = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
         with_main, without = yes.tolist(), no.tolist()
         for i in range(len(odds) - 1, 0, -1):
@@ -136,7 +136,7 @@ class Page:
         kept = [True] * len(odds)
         for i in range(1, len(odds)):
             kept[i] = kept[self.parent[i]] and with_main[i] > without[i]
-        return "\n\n".join([text for node, text in self.blocks if kept[node] and node])
+        return "\n\n".join([text for node, text in self.blocks if kept[node]])
 
 
 # Page furniture, by the names it goes under, and the ways to name the main text's element.

@@ -18,12 +18,14 @@ def test_toxicity_on_held_out_labels(spark):
 def test_main_text_of_other_layouts(spark):
     pages = load(spark, data_dir("sf0.01"), "pages")
     vocabulary, trees = page_text.train(pages)
-    # a made-up page
+    # made-up pages
     source = ("<body><div class='menu'><a href=/>Home</a></div><div class=post><h1>A &amp; B</h1><p>First words\n of the <b>text</b> go here, and on."
               "<p>Then more of them follow in a second paragraph.</div><div class='comments'><p>Nice one!</p></div><footer>Imprint</footer>")
-    rows = spark.createDataFrame([(1, "u", source), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
+    rows = spark.createDataFrame([(1, "u", source), (2, None, None), (3, "u", ""),
+                                  (4, "u", "Only words,\n no element."), (5, "u", "Some <b>bold</b> and <a href=/>linked</a> words.")], "page_id long, url string, html string")
     texts = [r["text"] for r in page_text.with_main_text(rows, vocabulary, trees).orderBy("page_id").collect()]
-    assert texts == ["A & B\n\nFirst words of the text go here, and on.\n\nThen more of them follow in a second paragraph.", "", ""]
+    assert texts == ["A & B\n\nFirst words of the text go here, and on.\n\nThen more of them follow in a second paragraph.", "", "",
+                     "Only words, no element.", "Some bold and linked words."]
 
 
 def test_trees_learn_a_conjunction():
