@@ -12,6 +12,7 @@ compared: by size, by a bitmap that bounds their difference from below, and at l
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,33 +27,48 @@ from skidex.llm.tables import load, small, stored
 FREQUENT = 1 << 16  # shingles known by frequency; the others are ordered by hash
 BITMAP = 2048
 BLOCK = 2048
+SLICES = 4
 
 
-def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """(hash, count) rows of the most frequent shingles over all documents, sorted by hash.
+def summarized(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, text_hash, size, a, b) of every row, and (hash, count) of the most frequent shingles, sorted by hash.
 
-    Every task keeps a summary of fixed size: when it overflows, all counts drop by the largest one
-    that has no room.  So no shingle that fills more than 1 / FREQUENT of a task's text is missed.
-    The counts only decide the order of shingles, which any order would keep right.
+    One pass gives both.  For the counts every task keeps a summary of fixed size: when it overflows, all
+    counts drop by the largest one that has no room.  So no shingle that fills more than 1 / FREQUENT of
+    a task's text is missed.  The counts only decide the order of shingles, which any order would keep right.
     """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    numbers = ["size", "a", "b", "shingle", "n"]
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        own = []
         for batch in batches:
             for i in range(0, batch.num_rows, 2000):
-                sets = shingle_sets(batch.column("text").slice(i, 2000).to_pylist(), width)
+                part = batch.slice(i, 2000)
+                sets = shingle_sets(part.column("text").to_pylist(), width)
                 seen, times = np.unique(np.concatenate(sets), return_counts=True)
                 merged, place = np.unique(np.concatenate([keys, seen]), return_inverse=True)
                 total = np.bincount(place, np.concatenate([counts, times]), len(merged)).astype(np.int64)
                 if len(merged) > FREQUENT:
                     total -= np.partition(total, -FREQUENT - 1)[-FREQUENT - 1]
                 keys, counts = merged[total > 0], total[total > 0]
-        keep = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"])
-
-    rows = (docs.select("text").mapInArrow(summarize, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+                described = zip(*[(len(hashes), *_digest(hashes)) for hashes in sets])
+                own = [part.column("doc_id"), part.column("text_hash")]
+                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c, pa.int64()) for c in described], *[pa.nulls(len(sets), pa.int64())] * 2],
+                                                 names=["doc_id", "text_hash", *numbers])
+        keep = np.flatnonzero(counts > 1)
+        if len(keep):
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.nulls(len(keep), column.type) for column in own], *[pa.nulls(len(keep), pa.int64())] * 3,
+                 pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], names=["doc_id", "text_hash", *numbers])
+
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        summarize, f"doc_id {id_type}, text_hash long, " + ", ".join(f"{c} long" for c in numbers)), "join-documents")
+    rows = (found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
             .where(F.col("n") > 2).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     table = np.stack([rows["shingle"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)]).view(np.uint64)
-    return table[:, np.argsort(table[0])]
+    return found.where("shingle is null").select("doc_id", "text_hash", "size", "a", "b"), table[:, np.argsort(table[0])]
 
 
 def _digest(hashes: np.ndarray) -> list[int]:
@@ -204,22 +220,27 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     texts link with nothing.  Repeated rows are copies of each other.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(with_prefixes(docs, frequent_shingles(docs, width), width, percent), "join-prefixes")
+    sets, frequent = summarized(docs, width)
     digest = ["size", "a", "b"]
-    nodes = (sets.where("size > 0").groupBy(*digest)
+    nodes = (with_prefixes(docs, frequent, width, percent).where("size > 0").groupBy(*digest)
              .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("source"),
                   *[F.any_value(c).alias(c) for c in ("prefix_a", "prefix_b", "prefix", "bits")])
              .withColumn("node", F.monotonically_increasing_id()))
     nodes = stored(nodes, "join-sets")
     group = ["size", "prefix_a", "prefix_b"]
     heads = nodes.groupBy(*group).agg(F.min(F.struct("doc_id", "node"))["node"].alias("head"))
-    # one shuffle serves both the count and the join, as both read the same rows and columns of it
-    entries = nodes.where("node is not null").select("node", F.explode("prefix").alias("shingle")).repartition("shingle")
-    shared = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("shingle", "n"))
-    # most entries share no shingle, so the rest of a node's columns joins after them
-    owners = nodes.select("node", "doc_id", *group).join(heads, group).select("node", "head", "doc_id", "size")
-    entries = stored(entries.join(shared, "shingle").join(owners, "node"), "join-entries")
+    owners = stored(nodes.select("node", "doc_id", *group).join(heads, group).select("node", "head", "doc_id", "size"), "join-owners")
+    # one slice of the shingles at a time, as each needs disk for its shuffle until its write ends
+    parts = []
+    for part in range(SLICES):
+        # one shuffle serves both the count and the join, as both read the same rows and columns of it
+        entries = (nodes.where("node is not null").select("node", F.explode("prefix").alias("shingle"))
+                   .where(F.pmod("shingle", F.lit(SLICES)) == part).repartition("shingle"))
+        shared = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+                  .where("low < high").select("shingle", "n"))
+        # most entries share no shingle, so the rest of a node's columns joins after them
+        parts.append(stored(entries.join(shared, "shingle").join(owners, "node"), "join-entries"))
+    entries = functools.reduce(DataFrame.union, parts)
 
     # every group against one head behind each shingle, every member against the head of its group
     first = entries.where("node = head").groupBy("shingle").agg(F.min(F.struct("doc_id", "node", "size")).alias("first"))
@@ -254,9 +275,9 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Documents without text are in no group and stay.
     """
     groups = stored(similar_groups(docs, width, percent), "join-groups")
-    copies = (groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    kept = docs.join(small(copies), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    copies = small(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+                   .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    kept = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["text"]) == copies["_hash"]), "left_anti")
     if groups.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id", "text"])

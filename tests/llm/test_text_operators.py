@@ -146,3 +146,42 @@ def test_lexicon_matches_misspellings_only_of_long_terms():
         ("nitwit", 0), ("nitwit", 1), ("nitwit", 1), ("oaf", 0), None, ("grumb*", 0)]
     scorer = toxicity.Scorer(["nitwit"])
     assert scorer.features("you are a nitwit")[0] > 0 and scorer.features('he said "nitwit" once')[0] == 0
+
+
+def test_names_with_numbers_are_no_secrets(spark):
+    names = ["user_profile_table_v2", "2024-05-17T10-22-33Z", "123e4567-e89b-12d3-a456-426614174000", "IMG_20230517_102233", "ABC-2021-000123-XYZ"]
+    made_up_key = "q7ZxP0vK3mW9tRb2LfY8sHd4"
+    plain = [(i, f"see international_transportation_{w}_department") for i, w in enumerate(["road", "rail", "water", "mountain"])]
+    rows = [*plain, (10, " ".join(names)), (11, f"use {made_up_key} here"), (12, "secret=q8Xv2LmZ9tRk4WbY7 token: f0Ge5HsJ1pQd3NcU6")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "random"] for r in found.collect()}
+    assert spans[10] == [] and spans[11] == [made_up_key]
+
+
+def test_terms_count_next_to_any_separator():
+    scorer = toxicity.Scorer(["grobblet"])  # a made-up insult
+    for text in ("you\tgrobblet", "a,grobblet,b", "one/grobblet", "grobblet-like", "the grobblet's hat", "what a grobblet!"):
+        hits, *_, quoted = scorer.features(text)
+        assert hits > 0 and quoted == 0, text
+    for text in ('they wrote "you grobblet!" to me', "the word grobblet", "„so ein grobblet“ stand da"):
+        hits, *_, quoted = scorer.features(text)
+        assert hits == 0 and quoted > 0, text
+
+
+def test_extra_columns_keep_their_values(spark):
+    kind = ", ".join(["doc_id long", "text string", "source string", *[f"`{c}` string" for c in ("_id", "_hash", "_text", "row", "score", "whole", "buckets")]])
+    docs = spark.createDataFrame([(i, t, "s", *"abcdefg") for i, t in enumerate(["one two three four five six", "one two three four five six", "", None])], kind)
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
+    assert sorted(toxicity.without_toxic(docs, labels).collect()) == sorted(docs.collect())
+    assert sorted(r["doc_id"] for r in similarity_join.one_of_each(docs).collect()) == [0, 2, 3]
+    mix = mixing.mix(docs.withColumn("target", docs["text"]))
+    assert {r["whole"] for r in mix.collect()} == {"f"}
+    # words are taken 1.5 times in all, and no document more than twice, empty ones included
+    assert max(r["copies"] for r in mix.collect()) == 2
+
+
+def test_no_rows(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for kept in (toxicity.without_toxic(docs, labels), similarity_join.one_of_each(docs), secrets.without_secrets(docs), mixing.mixed(docs)):
+        assert kept.columns == docs.columns and kept.count() == 0

@@ -68,3 +68,14 @@ def test_vector_groups_follow_chains_and_stars(spark):
     found = vector_graph.find_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).orderBy("vec_id").collect()
     assert [r["component_id"] for r in found] == lowest.tolist()
     assert [r["n_links"] for r in found] == (linked.sum(axis=1) - 1).tolist()
+
+
+def test_vector_links_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 100)
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(500, 24)), 4, axis=0) + 0.18 * rng.normal(size=(2000, 24))
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = vector_graph.find_links(vectors).orderBy("vec_id").toPandas()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert (found["n_links"] <= true).all() and found["n_links"].sum() >= 0.97 * true.sum()
