@@ -20,13 +20,16 @@ from pyspark.sql import types as T
 
 from skidex.llm.tables import load, stored
 
-TRIM = re.compile(r"^\W+|\W+$")
+WORD = re.compile(r"[^\W\d_]+")
 QUOTES = "\"'“”„«»‘’"
+OPENING = re.compile(rf"(?<!\w)[{QUOTES}]\w")
+CLOSING = re.compile(rf"[\w.,;:!?][{QUOTES}](?!\w)")
 REPORTING = frozenset("said says called wrote quoted quote word term sagte nannte wort dit appelé mot dijo llamó palabra".split())
 WINDOW = 4
 FEATURES = ["hits", "distinct", "rate", "fuzzy", "quoted"]
 FUZZY_LENGTH = 5
-MAX_WORDS = 1_000_000
+MAX_WORDS = 100_000  # remembered by a worker, in some 20 MB
+MAX_STEPS = 20_000
 
 
 class Lexicon:
@@ -74,7 +77,7 @@ class Lexicon:
         Short terms and stems must match exactly, and so must the first letter of every term: with
         an edit they would hit ordinary words.
         """
-        if len(self.steps) > MAX_WORDS:
+        if len(self.steps) > MAX_STEPS:
             self.steps = {}
         states = self.start
         for letter in word:
@@ -93,31 +96,32 @@ class Scorer:
 
     def __init__(self, terms: list[str]):
         self.lexicon = Lexicon(terms)
-        self.clean: set[str] = {""}
+        self.clean: set[str] = set()
         self.hits: dict[str, tuple[str, int]] = {}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.clean) > MAX_WORDS:
-            self.clean = {""}
-        for word in words:
-            hit = self.lexicon.match(TRIM.sub("", word).lower())
+        if len(self.clean) + len(self.hits) > MAX_WORDS:
+            self.clean, self.hits = set(), {}
+        for word in words - self.clean - self.hits.keys():
+            hit = self.lexicon.match(word.lower())
             if hit:
                 self.hits[word] = hit
             else:
                 self.clean.add(word)
 
     def features(self, text: str | None) -> list[float]:
-        words = (text or "").replace("\n", " ").split(" ")
-        distinct = set(words)
-        self._learn(distinct - self.clean - self.hits.keys())
+        """Words are runs of letters, so a term counts next to any other character."""
+        distinct = set(WORD.findall(text or ""))
+        self._learn(distinct)
         if self.hits.keys().isdisjoint(distinct):
             return [0.0] * len(FEATURES)
+        words = list(WORD.finditer(text))
         plain, fuzzy, quoted, terms = 0, 0, 0, set()
         for i, word in enumerate(words):
-            if word not in self.hits:
+            if word[0] not in self.hits:
                 continue
-            term, edits = self.hits[word]
-            if self._is_quoted(words, i):
+            term, edits = self.hits[word[0]]
+            if self._is_quoted(text, words, i):
                 quoted += 1
             else:
                 terms.add(term)
@@ -125,12 +129,11 @@ class Scorer:
         return [np.log1p(plain), np.log1p(len(terms)), np.log1p(1000 * (plain + fuzzy) / len(words)), np.log1p(fuzzy), np.log1p(quoted)]
 
     @staticmethod
-    def _is_quoted(words: list[str], i: int) -> bool:
+    def _is_quoted(text: str, words: list[re.Match], i: int) -> bool:
         """A quotation opens in the words before and closes in those after, or the word is reported."""
-        before, after = words[max(0, i - WINDOW):i + 1], words[i:i + WINDOW + 1]
-        opened = any(w[:1] in QUOTES for w in before if w)
-        closed = any(w.rstrip(".,;:!?")[-1:] in QUOTES for w in after if w.rstrip(".,;:!?"))
-        return (opened and closed) or any(TRIM.sub("", w).lower() in REPORTING for w in before[-3:-1])
+        opened = OPENING.search(text, max(0, words[max(0, i - WINDOW)].start() - 1), words[i].end())
+        closed = CLOSING.search(text, words[i].end() - 1, words[min(len(words) - 1, i + WINDOW)].end() + 2)
+        return bool(opened and closed) or any(w[0].lower() in REPORTING for w in words[max(0, i - 2):i])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -180,16 +183,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
 
 
 def with_features(docs: DataFrame, terms: list[str], keep: list[str]) -> DataFrame:
-    """The ``keep`` columns and the features of each row's text."""
+    """(row, features): the ``keep`` columns of each document and the features of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(terms)
         for batch in batches:
-            found = [scorer.features(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.float64()))], names=[*keep, "_features"])
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                # a text that is kept anyway isn't sent twice
+                texts = part.column("row").field("text") if part.num_columns == 1 else part.column("text")
+                found = [scorer.features(text) for text in texts.to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, pa.list_(pa.float64()))], names=["row", "features"])
 
-    kept = docs.select(*keep)
-    schema = T.StructType([*kept.schema.fields, T.StructField("_features", T.ArrayType(T.DoubleType()))])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
+    rows = docs.select(F.struct(*keep).alias("row"), *[c for c in ["text"] if c not in keep])
+    return rows.mapInArrow(run, T.StructType([rows.schema["row"], T.StructField("features", T.ArrayType(T.DoubleType()))]))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> tuple[list[str], list[float]]:
@@ -200,21 +206,21 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> tuple[list[
     """
     sample = labelled_sample(docs, labels, rows)
     terms = learn_lexicon(sample)
-    scored = with_features(sample, terms, ["toxic"]).collect()  # at most ``rows`` short rows
+    scored = with_features(sample, terms, ["toxic"]).select("row.toxic", "features").collect()  # at most ``rows`` short rows
     if not any(row["toxic"] for row in scored):
         return terms, [0.0] * len(FEATURES) + [-5.0]
-    x, y = np.array([row["_features"] for row in scored]), np.array([float(row["toxic"]) for row in scored])
+    x, y = np.array([row["features"] for row in scored]), np.array([float(row["toxic"]) for row in scored])
     return terms, fit_logistic(x, y).tolist()
 
 
 def score(docs: DataFrame, terms: list[str], weights: list[float], keep: list[str]) -> DataFrame:
-    """The ``keep`` columns and ``_score``, the chance that a document is toxic.
+    """(row, score): the ``keep`` columns of each document and the chance that it is toxic.
 
     Null and empty texts get the score of texts without hits.
     """
-    total = F.aggregate(F.zip_with("_features", F.array(*[F.lit(w) for w in weights[:-1]]), lambda a, b: a * b),
+    total = F.aggregate(F.zip_with("features", F.array(*[F.lit(w) for w in weights[:-1]]), lambda a, b: a * b),
                         F.lit(weights[-1]), lambda a, b: a + b)
-    return with_features(docs, terms, keep).select(*keep, (1 / (1 + F.exp(-total))).alias("_score"))
+    return with_features(docs, terms, keep).select("row", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def held_out() -> Column:
@@ -225,12 +231,12 @@ def held_out() -> Column:
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The documents that score under ``threshold``, with all their columns."""
     terms, weights = train(docs, labels.where(~held_out()))
-    return score(docs, terms, weights, docs.columns).where(F.col("_score") < threshold).select(docs.columns)
+    return score(docs, terms, weights, docs.columns).where(F.col("score") < threshold).select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that aren't held out."""
     docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
     terms, weights = train(docs, labels.where(~held_out()))
-    return score(docs, terms, weights, ["doc_id"]).select(
-        "doc_id", held_out().alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= threshold).cast("int").alias("predicted"))
+    return score(docs, terms, weights, ["doc_id"]).select("row.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
