@@ -188,12 +188,26 @@ def _unit_nodes(vectors: DataFrame) -> DataFrame:
     return (scaled.withColumn("norm", norm).select("vec_id", "label", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")))
 
 
-def find_links(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> DataFrame:
+def shards_of(unit: np.ndarray, middle: np.ndarray, least: float, overlap: int) -> np.ndarray:
+    """The shards that a unit vector goes to, in ascending order: that of its nearest centre and some next to it.
+
+    Two vectors in range of each other on both sides of a border need to meet only once, so the one on
+    the side of the lower number crosses, and only if the border is within range.
+    """
+    likeness = middle @ unit
+    near = np.argsort(-likeness, kind="stable")[:overlap]
+    apart = np.linalg.norm(middle[near[0]] - middle[near], axis=1)
+    crosses = (near > near[0]) & (likeness[near[0]] - likeness[near] <= np.sqrt(2 - 2 * least) * apart + 1e-6)
+    return np.r_[near[0], np.sort(near[crosses])]
+
+
+def find_links(vectors: DataFrame, least: float = 0.93, overlap: int = 4) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors link when their labels are equal and their cosine is at least ``least``.  Rows without a
     label, and null, zero or non-finite vectors, link with nothing.  Repeated rows are copies that
-    link with each other.  Every vector goes to the ``overlap`` nearest shards.
+    link with each other.  Every vector goes to one to ``overlap`` of
+    the nearest shards.
     """
     units = stored(_unit_nodes(vectors), "vector-units")
     nodes = units.groupBy("label", "unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("lowest"))
@@ -206,10 +220,8 @@ def find_links(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> Dat
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = []
-            for unit in batch.column("unit").to_numpy(zero_copy_only=False):
-                near = middle[len(unit)] @ unit.astype(np.float32) if len(unit) in middle else np.zeros(1)
-                cells.append(np.sort(np.argsort(-near)[:overlap]))
+            cells = [shards_of(unit.astype(np.float32), middle[len(unit)], least, overlap) if len(unit) in middle else np.zeros(1, dtype=np.int64)
+                     for unit in batch.column("unit").to_numpy(zero_copy_only=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
 
     label = nodes.schema["label"].dataType.simpleString()
