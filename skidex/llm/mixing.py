@@ -89,9 +89,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: fl
     Sources in code-point order, null last, get the ``weights`` in turn.  The mix holds ``share``
     times all words, no document more than ``max_epochs`` times (rounded up).  Documents without
     words, or null texts, have size 0 and follow their source's whole repetitions.  Equal rows are
-    taken equally often, and equal runs agree.  Columns of these names, and ``key``, are replaced.  An empty table gives an empty result.
+    taken equally often, and equal runs agree.  Columns of these names, and ``key``, are
+    replaced.  An empty table gives an empty result.
     """
-    docs = docs.withColumn("size", word_count(F.col("text"))).withColumn("key", sample_key(seed, "doc_id", "text"))
+    docs = docs.drop("source_size", "target", "copies").withColumn("size", word_count(F.col("text"))).withColumn("key", sample_key(seed, "doc_id", "text"))
     plan = mix_plan(stored(docs.select("source", "size", "key"), "mix-sizes"), weights, share, max_epochs)
     return apply_plan(docs, plan)
 
@@ -109,12 +110,14 @@ def mix_plan(slim: DataFrame, weights: tuple[float, ...], share: float, max_epoc
 
 def apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Join each document (source, key) with its source's plan and decide its copies."""
-    plan = plan.withColumnRenamed("source", "_source")
-    bucket = F.pmod("key", F.col("buckets"))
-    extra = ((bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (F.col("key") <= F.col("cut_key"))))
-    joined = docs.join(small(plan), docs["source"].eqNullSafe(plan["_source"]))
-    return (joined.withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long"))
-            .drop("_source", "whole", "buckets", "cut_bucket", "cut_key", "key"))
+    plan = small(plan)
+    bucket = F.pmod(docs["key"], plan["buckets"])
+    extra = (bucket < plan["cut_bucket"]) | ((bucket == plan["cut_bucket"]) & (docs["key"] <= plan["cut_key"]))
+    # without this bound, documents of no words would join a fractional repetition that isn't there
+    most = F.coalesce(F.ceil(F.try_divide(plan["target"], plan["source_size"])), F.lit(0))
+    copies = F.least(plan["whole"] + F.coalesce(extra, F.lit(False)).cast("long"), most)
+    return docs.join(plan, docs["source"].eqNullSafe(plan["source"])).select(
+        *[docs[f"`{c}`"] for c in docs.columns if c != "key"], plan["source_size"], plan["target"], copies.alias("copies"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:

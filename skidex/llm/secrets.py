@@ -105,6 +105,12 @@ def random_score(value: Column, ratios: list[float]) -> Column:
     return F.try_divide(F.aggregate(steps, F.lit(0.0), lambda total, step: total + step), F.size(steps))
 
 
+def longest_piece(value: Column) -> Column:
+    """The longest part of ``value`` between the separators of names, paths, dates and numbered ids."""
+    pieces = F.split(value, "[_/-]+")
+    return F.array_max(F.transform(pieces, lambda p: F.struct(F.char_length(p).alias("length"), p.alias("piece"))))["piece"]
+
+
 def letters_score(value: Column, ratios: list[float]) -> Column:
     """``random_score`` of the letters alone, in lower case: capitals and separators of identifiers
     and paths are too rare in plain text to tell them from random ones."""
@@ -115,8 +121,10 @@ def find_secrets(docs: DataFrame, least_score: float = 0.25, drop: tuple[str, ..
     """Add ``base`` and ``spans`` (base ones and random strings) to every document.
 
     Spans are ordered by start, then by kind, and carry the secret's text.  A null or empty text has
-    none.  A random string needs a letter, so card and phone numbers stay out; without a digit, its
-    letters alone must look random, at twice the score.  Such strings are then no examples of ordinary words.
+    none.  A random string needs a letter, so card and phone numbers stay out.  One with digits is judged
+    by its longest piece between separators, of 16 characters or more: numbered names, dates and UUIDs are
+    made of shorter ones.  Without a digit, its letters alone must look random, at twice the score.  Such
+    strings are then no examples of ordinary words.
     Documents are read once and stored without the ``drop`` columns; repeated rows get equal results.
     """
     found = stored(find_base(docs).drop(*drop), "secret-candidates")
@@ -124,7 +132,12 @@ def find_secrets(docs: DataFrame, least_score: float = 0.25, drop: tuple[str, ..
     first = train(labelled)
     ratios = train(labelled.where(F.col("random") | (F.coalesce(letters_score(F.col("value"), first), F.lit(0.0)) < least_score)))
     lettered = F.filter("candidates", lambda c: c["value"].rlike("[A-Za-z]"))
-    added = F.filter(lettered, lambda c: F.when(c["value"].rlike("[0-9]"), random_score(c["value"], ratios))
+
+    def piece_score(value: Column) -> Column:
+        piece = longest_piece(value)
+        return F.when(F.char_length(piece) >= 16, random_score(piece, ratios)).otherwise(-1.0)
+
+    added = F.filter(lettered, lambda c: F.when(c["value"].rlike("[0-9]"), piece_score(c["value"]))
                      .otherwise(letters_score(c["value"], ratios) / 2) >= least_score)
     return found.withColumn("spans", F.array_sort(F.concat("base", added))).drop("candidates")
 
