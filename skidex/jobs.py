@@ -462,6 +462,18 @@ def search_zero_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.search_zero_results(requests, catalog, index)
 
 
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import spelling
+    path = S.work_dir(spark, "vocabulary")
+    token_document_frequency(spark, data_dir).write.parquet(path)
+    return spelling.spelling_suggestions(search_zero_results(spark, data_dir), spark.read.parquet(path))
+
+
+def nearest_ski_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skidex.operators import nearest
+    return nearest.nearest_ski_area(TB.catalog_features(spark, data_dir))
+
+
 def search_result_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.operators import reports as R
     requests, catalog, index = _searched(spark, data_dir)
