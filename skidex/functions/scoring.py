@@ -17,6 +17,8 @@ TYPE_FACTOR = 10
 # Tier bonus: word-prefix hits beat substring-only hits.
 PREFIX_BONUS = 20
 FALLBACK_BONUS = 0
+# The most that a fitting name adds.
+BEST_NAME_SCORE = 3
 # Feature types hidden from search (lookups still return them).
 HIDDEN_TYPES = ("spot",)
 DEFAULT_K = 10

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skidex import session as S
@@ -37,8 +37,9 @@ def _import(spark: SparkSession, data_dir: str):
 
 # ------------------------------------------------------------------------ ingest
 
-def feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.feature_scan(TB.feature_lines(spark, data_dir)).drop("props", "geometry")
+def feature_scan(spark: SparkSession, data_dir: str, unparseable: Observation | None = None) -> DataFrame:
+    """Envelopes of all elements that parse; ``unparseable`` counts the others while the scan runs."""
+    return FT.feature_scan(TB.feature_lines(spark, data_dir), unparseable).drop("props", "geometry")
 
 
 def feature_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,7 +506,8 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_token_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     from skidex.operators import postings as PO
     from skidex.operators import sketches as K
-    return K.approx_token_frequency(PO.token_postings_build(TB.catalog_features(spark, data_dir)))
+    postings = PO.token_postings_build(TB.catalog_features(spark, data_dir))
+    return K.approx_token_frequency(postings, postings.select("feature_id").distinct().count())
 
 
 def source_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

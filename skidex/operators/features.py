@@ -7,7 +7,7 @@ column ``doc``; every later field access is a path lookup on that binary value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skidex.functions import json as J
@@ -108,14 +108,19 @@ def valid_of(checked: DataFrame) -> DataFrame:
             .withColumn("type", J.string_at(F.col("doc"), "$.properties.type")))
 
 
-def feature_scan(lines: DataFrame) -> DataFrame:
+def feature_scan(lines: DataFrame, unparseable: Observation | None = None) -> DataFrame:
     """Typed envelope of every element that parses as a JSON object.
 
     id is properties.id as text (a string, or a number rendered in digits); type and name
     only when they are strings; has_geometry is true when the geometry key exists.  The
-    payloads stay available as the VARIANT columns ``props`` and ``geometry``.
+    payloads stay available as the VARIANT columns ``props`` and ``geometry``.  Elements that are
+    null, empty, truncated or no object are left out; ``unparseable`` counts them as ``n`` while the
+    scan runs.
     """
-    parsed = with_doc(lines).where(F.col("doc").isNotNull())
+    parsed = with_doc(lines)
+    if unparseable:
+        parsed = parsed.observe(unparseable, F.count_if(F.col("doc").isNull()).alias("n"))
+    parsed = parsed.where(F.col("doc").isNotNull())
     doc = F.col("doc")
     id_node = J.at(doc, "$.properties.id")
     id_kind = J.kind(id_node)
@@ -132,11 +137,6 @@ def feature_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def unparseable_lines(lines: DataFrame) -> DataFrame:
-    """Side output of the scan: elements that are null, empty, truncated or not an object."""
-    return with_doc(lines).where(F.col("doc").isNull()).select("line_id", "file_name", "file_pos")
-
-
 def feature_project(lines: DataFrame, import_id: str) -> DataFrame:
     """Valid elements with id and type promoted and the import id stamped; payloads as JSON text."""
     valid = valid_features(lines)

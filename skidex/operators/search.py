@@ -203,26 +203,49 @@ def substring_candidates(queries: DataFrame, features: DataFrame,
     return out
 
 
-def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame | None = None,
-                  trigrams: DataFrame | None = None, fallback: bool = True,
-                  token_counts: DataFrame | None = None, trigram_counts: DataFrame | None = None) -> DataFrame:
-    """All matched (q, feature) pairs with the feature's scoring columns and tier flags
-    ``is_prefix`` and ``is_substring`` (the latter only for long queries).
+def candidate_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame | None = None,
+                    trigrams: DataFrame | None = None, prefix: bool = True, fallback: bool = True,
+                    token_counts: DataFrame | None = None, trigram_counts: DataFrame | None = None) -> DataFrame:
+    """(q, feature_id, p, c): pairs that the prefix tier (p = 1) or the fallback tier (c = 1) may match."""
+    tiers = []
+    if prefix:
+        postings = postings if postings is not None else token_postings(features)
+        tiers.append(prefix_candidates(queries, postings, token_counts).select("*", F.lit(1).alias("p"), F.lit(0).alias("c")))
+    if fallback:
+        tiers.append(substring_candidates(queries, features, trigrams, trigram_counts).select("*", F.lit(0).alias("p"), F.lit(1).alias("c")))
+    union = tiers[0] if len(tiers) == 1 else tiers[0].unionByName(tiers[1])
+    return union.groupBy("q", "feature_id").agg(F.max("p").alias("p"), F.max("c").alias("c"))
+
 
-    Candidates of both tiers are united, then joined once with the features, where the
-    prefix tier is confirmed on the tokens and the fallback tier with LIKE.
+def promising(candidates: DataFrame, queries: DataFrame, features: DataFrame, k: int) -> DataFrame:
+    """Candidates that can still be among the best ``k`` of their query.
+
+    All of a score but the name's part is known before any text is compared.  A single term's prefix
+    hits are certain, so the k-th best of them bounds the answer from below.  A pair that stays under
+    this bound even with the best name is dropped, which never changes an answer.
+    """
+    known = features.select(F.col("id").alias("feature_id"),
+                            (S.type_score(F.col("type")) * S.TYPE_FACTOR + F.col("rank")).alias("known"))
+    rated = candidates.join(known, "feature_id").withColumn(
+        "known", F.col("known") + F.when(F.col("p") == 1, S.PREFIX_BONUS).otherwise(S.FALLBACK_BONUS))
+    single = queries.where(F.size(F.array_distinct("terms")) == 1).select("q")
+    order = Window.partitionBy("q").orderBy(F.col("known").desc())
+    bound = (rated.where("p = 1").join(single, "q").withColumn("n", F.row_number().over(order)).where(F.col("n") <= k)
+             .groupBy("q").agg(F.min("known").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k).drop("n"))
+    slack = S.BEST_NAME_SCORE + 10.0 ** -S.SCORE_DECIMALS
+    return (rated.join(bound, "q", "left").where(F.col("least").isNull() | (F.col("known") + slack >= F.col("least")))
+            .drop("known", "least"))
+
+
+def confirmed(candidates: DataFrame, queries: DataFrame, features: DataFrame) -> DataFrame:
+    """Candidates that match, with the feature's scoring columns and the flags ``is_prefix`` and ``is_substring``.
+
+    They are joined once with the features, where the prefix tier is confirmed on the tokens and the
+    fallback tier with LIKE.
     """
-    postings = postings if postings is not None else token_postings(features)
-    prefix = prefix_candidates(queries, postings, token_counts).withColumn("p", F.lit(1)).withColumn("c", F.lit(0))
-    if fallback:
-        cands = substring_candidates(queries, features, trigrams, trigram_counts).withColumn("p", F.lit(0)).withColumn("c", F.lit(1))
-        union = prefix.unionByName(cands)
-    else:
-        union = prefix
-    flagged = union.groupBy("q", "feature_id").agg(F.max("p").alias("p"), F.max("c").alias("c"))
     terms = queries.select("q", F.array_distinct("terms").alias("uterms"))
     feats = features.select(F.col("id").alias("feature_id"), "type", "name", "name_l", "text_l", "tokens", "rank")
-    joined = flagged.join(terms, "q").join(feats, "feature_id")
+    joined = candidates.join(terms, "q").join(feats, "feature_id")
     # a single term was matched against the tokens by the candidate join itself; only
     # queries with more terms need the (interpreted) lambda re-check on the feature's tokens
     prefix_ok = (F.col("p") == 1) & F.when(F.size("uterms") == 1, F.lit(True)).otherwise(
@@ -234,6 +257,15 @@ def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame |
             .drop("p", "c", "uterms", "tokens"))
 
 
+def matched_pairs(queries: DataFrame, features: DataFrame, postings: DataFrame | None = None,
+                  trigrams: DataFrame | None = None, fallback: bool = True,
+                  token_counts: DataFrame | None = None, trigram_counts: DataFrame | None = None, prefix: bool = True) -> DataFrame:
+    """All matched (q, feature) pairs of the tiers asked for, with the feature's scoring columns and the
+    flags ``is_prefix`` and ``is_substring`` (the latter only for long queries)."""
+    candidates = candidate_pairs(queries, features, postings, trigrams, prefix, fallback, token_counts, trigram_counts)
+    return confirmed(candidates, queries, features)
+
+
 def scored(pairs: DataFrame) -> DataFrame:
     """Add name_score, type_score, bonus and score to matched pairs."""
     bonus = F.when(F.col("is_prefix"), F.lit(S.PREFIX_BONUS)).otherwise(F.lit(S.FALLBACK_BONUS))
@@ -256,13 +288,14 @@ def top_k(scored_pairs: DataFrame, key: str = "q", k: int = S.DEFAULT_K, id_col:
 
 def answer_queries(queries: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
                    postings: DataFrame | None = None, trigrams: DataFrame | None = None,
-                   features: DataFrame | None = None, counts: tuple = (None, None)) -> DataFrame:
+                   features: DataFrame | None = None, counts: tuple = (None, None), fallback: bool = True) -> DataFrame:
     """Top k answers per distinct query: q, position, feature_id, type, name, score, bonus.
 
     ``features``, ``postings`` and ``trigrams`` may come from a written search index.
     """
     features = features if features is not None else C.searchable(catalog)
-    pairs = scored(matched_pairs(queries, features, postings, trigrams, True, *counts))
+    candidates = candidate_pairs(queries, features, postings, trigrams, True, fallback, *counts)
+    pairs = scored(confirmed(promising(candidates, queries, features, k), queries, features))
     return top_k(pairs, "q", k).select("q", F.col("position").cast("int"), "feature_id", "type", "name",
                                        "score", "bonus")
 
@@ -283,10 +316,10 @@ def _index_tables(catalog: DataFrame, index) -> tuple:
     return features, None, None, (None, None)
 
 
-def answers_from(queries: DataFrame, catalog: DataFrame, index=None, k: int = S.DEFAULT_K) -> DataFrame:
+def answers_from(queries: DataFrame, catalog: DataFrame, index=None, k: int = S.DEFAULT_K, fallback: bool = True) -> DataFrame:
     """Top k answers per distinct query, from a written index or from the catalog itself."""
     features, tokens, trigrams, counts = _index_tables(catalog, index)
-    return answer_queries(queries, catalog, k, tokens, trigrams, features, counts)
+    return answer_queries(queries, catalog, k, tokens, trigrams, features, counts, fallback)
 
 
 def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K, index=None) -> DataFrame:
@@ -299,21 +332,21 @@ def search_batch(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
 
 # ------------------------------------------------------------------ tiers, one request each
 
-def request_pairs(requests: DataFrame, catalog: DataFrame, index=None):
-    """Normalized requests and all matched pairs of their distinct texts."""
+def request_pairs(requests: DataFrame, catalog: DataFrame, index=None, prefix: bool = True, fallback: bool = True):
+    """Normalized requests and all matched pairs of their distinct texts, in the tiers asked for."""
     normalized, queries = prepare_requests(requests)
     features, tokens, trigrams, counts = _index_tables(catalog, index)
-    pairs = matched_pairs(queries, features, tokens, trigrams, True, *counts)
+    pairs = matched_pairs(queries, features, tokens, trigrams, fallback, *counts, prefix=prefix)
     return normalized, pairs
 
 
 def prefix_match(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog, index)
+    normalized, pairs = request_pairs(requests, catalog, index, fallback=False)
     return for_requests(normalized, pairs.where("is_prefix").select("q", "feature_id")).select("request_id", "feature_id")
 
 
 def substring_match(requests: DataFrame, catalog: DataFrame, index=None) -> DataFrame:
-    normalized, pairs = request_pairs(requests, catalog, index)
+    normalized, pairs = request_pairs(requests, catalog, index, prefix=False)
     return for_requests(normalized, pairs.where("is_substring").select("q", "feature_id")).select("request_id", "feature_id")
 
 
@@ -350,11 +383,13 @@ def search_top_k(requests: DataFrame, catalog: DataFrame, k: int = S.DEFAULT_K,
 
 # ------------------------------------------------------------------ one query, scan form
 
-def search_one(catalog: DataFrame, text: str, k: int = S.DEFAULT_K, allow_fallback: bool = True) -> DataFrame:
+def search_one(catalog: DataFrame, text: str, k: int = S.DEFAULT_K, allow_fallback: bool = True,
+               expected: str | None = None) -> DataFrame:
     """Search a single query text with one scan of the catalog: filter, score, top k.
 
     Queries under 3 characters use the prefix tier only.  Returns position, id, type, name,
-    score and bonus.
+    score and bonus; no rows for a blank text.  A text that isn't ``expected`` ('short' or 'long')
+    is an error.
     """
     spark = catalog.sparkSession
     qdf = spark.createDataFrame([(text,)], "t string").select(T.normalize_query(F.col("t")).alias("q"))
@@ -364,6 +399,8 @@ def search_one(catalog: DataFrame, text: str, k: int = S.DEFAULT_K, allow_fallba
         return features.limit(0).select(F.lit(0).alias("position"), "id", "type", "name",
                                         F.lit(0.0).alias("score"), F.lit(0).alias("bonus"))
     q, terms, path = row["q"], list(row["terms"]), row["path"]
+    if expected and path != expected:
+        raise ValueError(f"{text!r} is a {path} query, not a {expected} one")
     qlit = F.lit(q)
     if terms:
         prefix = F.forall(F.array(*[F.lit(t) for t in terms]),
@@ -382,11 +419,11 @@ def search_one(catalog: DataFrame, text: str, k: int = S.DEFAULT_K, allow_fallba
 
 
 def search_short(catalog: DataFrame, text: str = "ve", k: int = S.DEFAULT_K) -> DataFrame:
-    return search_one(catalog, text, k, allow_fallback=False).drop("bonus")
+    return search_one(catalog, text, k, allow_fallback=False, expected="short").drop("bonus")
 
 
 def search_with_fallback(catalog: DataFrame, text: str = "velmora", k: int = S.DEFAULT_K) -> DataFrame:
-    return search_one(catalog, text, k, allow_fallback=True)
+    return search_one(catalog, text, k, expected="long")
 
 
 # ----------------------------------------------------------------- reference SQL (DuckDB)

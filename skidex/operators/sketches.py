@@ -1,20 +1,8 @@
-"""Approximate statistics in bounded memory.
-
-* distinct texts per day: HyperLogLog++ (``approx_count_distinct``);
-* quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: Misra-Gries summaries.  Each partition keeps at most k counters; summaries
-  are merged by summing counters and subtracting the (k+1)-th largest sum, which keeps every
-  estimate at or below the true count and at most n/(k+1) under it (mergeable summaries).
-"""
+"""Statistics of requests and tokens: HyperLogLog++ for distinct texts (``approx_count_distinct``),
+``percentile_approx`` for quantiles, and counts of what is frequent."""
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,44 +12,6 @@ from skidex.operators import search as Q
 
 QUANTILE_LEVELS = (0.25, 0.5, 0.75, 0.99)
 
-# The per-partition summarizer runs in Python workers; ship this module's functions by value
-# so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _partition_summary(k: int, col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _prune(summary, k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
-    return summarize
-
-
-def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """(item, est_count) with true - n/(k+1) <= est_count <= true for every item kept.
-
-    Items absent from the result have a true count of at most n/(k+1).
-    """
-    partial = df.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull()).mapInPandas(
-        _partition_summary(k, col), "item string, count long")
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
-    kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("c")).first()
-    cut = kth["c"] if kth["n"] > k else 0
-    return (merged.select("item", (F.col("count") - F.lit(cut)).alias("est_count"))
-            .where(F.col("est_count") > 0))
-
 
 def approx_distinct_queries_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-blank normalized texts per UTC day of asked_at."""
@@ -72,17 +22,11 @@ def approx_distinct_queries_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
     return asked.groupBy("day").agg(F.approx_count_distinct("q", rsd).alias("n_distinct"))
 
 
-def approx_heavy_queries(requests: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
-    """Texts asked more than ``share`` of the time; estimates low by at most ``slack`` * N."""
+def approx_heavy_queries(requests: DataFrame, share: float = 0.005) -> DataFrame:
+    """Texts asked in more than ``share`` of all non-blank requests, with their counts."""
     normalized, _ = Q.prepare_requests(requests)
-    qs = normalized.select("q")
-    n = qs.count()
-    if n == 0:
-        return qs.sparkSession.createDataFrame([], "q string, est_count long")
-    k = int(math.ceil(2.0 / slack))
-    found = misra_gries(qs, "q", k)
-    threshold = (share - slack / 2.0) * n
-    return found.where(F.col("est_count") >= F.lit(threshold)).select(F.col("item").alias("q"), "est_count")
+    counts = normalized.groupBy("q").agg(F.count(F.lit(1)).alias("est_count"))
+    return counts.where(F.col("est_count") > share * normalized.count())
 
 
 def approx_rank_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -92,18 +36,7 @@ def approx_rank_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFram
         "type", F.element_at(levels, F.col("i") + 1).alias("level"), "value")
 
 
-def approx_token_frequency(postings: DataFrame, share: float = 0.01, slack: float = 0.002) -> DataFrame:
-    """Tokens carried by more than ``share`` of the features, estimates within ``slack`` * F."""
-    from skidex.session import checkpoint_root
-    checkpoint_root(postings.sparkSession)
-    postings = postings.checkpoint(eager=True)
-    n_postings = postings.count()
-    if not n_postings:
-        return postings.sparkSession.createDataFrame([], "token string, est_features long")
-    n_features = postings.select("feature_id").distinct().count()
-    k = int(math.ceil(n_postings / (slack / 2.0 * n_features)))
-    found = misra_gries(postings, "token", k)
-    threshold = (share - slack / 2.0) * n_features
-    return found.where(F.col("est_count") >= F.lit(threshold)).select(
-        F.col("item").alias("token"), F.col("est_count").alias("est_features"))
-
+def approx_token_frequency(postings: DataFrame, n_features: int, share: float = 0.01) -> DataFrame:
+    """Tokens carried by more than ``share`` of the ``n_features`` features behind the postings, with their counts."""
+    counts = postings.groupBy("token").agg(F.count(F.lit(1)).alias("est_features"))
+    return counts.where(F.col("est_features") > share * n_features)

@@ -23,7 +23,9 @@ def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
 
 def version(spark: SparkSession, folder: str, name: str) -> tuple:
     """Changes whenever a file of the table is added, removed or rewritten."""
-    files = load(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    # only the list of files is read, not what they hold
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
     return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 

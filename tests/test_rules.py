@@ -3,6 +3,7 @@
 import json
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skidex.functions import rank as R
@@ -154,3 +155,14 @@ def test_utc_buckets_ignore_session_time_zone(spark):
         assert row.s == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_projected_payloads_and_scan_counts(spark):
+    area = {"id": "a", "type": "skiArea", "name": None, "elevation": 12.5, "sources": [{"type": "x", "id": 7}]}
+    lines = _lines(spark, [_feature(area), _feature({"id": "b", "type": "lift"}, None), _feature({"type": "lift"}), "{cut", None, "[1]"])
+    got = {r["line_id"]: r for r in FT.feature_project(lines, "import-1").collect()}
+    assert {i: (r["id"], r["type"], r["import_id"]) for i, r in got.items()} == {0: ("a", "skiArea", "import-1"), 1: ("b", "lift", "import-1")}
+    assert json.loads(got[0]["properties_json"]) == area
+    assert json.loads(got[0]["geometry_json"]) == {"type": "Point", "coordinates": [1, 2]} and json.loads(got[1]["geometry_json"]) is None
+    skipped = Observation()
+    assert FT.feature_scan(lines, skipped).count() == 3 and skipped.get == {"n": 3}

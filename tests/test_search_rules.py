@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from skidex.operators import catalog as C
 from skidex.operators import search as Q
+from tests.conftest import data_dir
 
 TEXTS = ["Ab", "ab", "x", "", "Velmora-Dorf Alp", "50% Hang", "a_b gate", "A-b", "back\\slash run",
          "Cold Gear", "old gear", "ölberg Å", "aXb", "ΟΔΟΣ Test"]
@@ -39,3 +42,11 @@ def test_tiers_match_brute_force(spark):
     assert got_prefix == expected_prefix
     assert got_sub == expected_sub
     assert any(rid == 1 for rid, _ in got_sub)  # "%%%" reaches every text, the empty one included
+
+
+def test_single_searches_refuse_texts_of_the_other_length(spark):
+    catalog = spark.read.parquet(data_dir("sf0.001") + "/catalog_features.parquet")
+    for search, text in ((Q.search_short, "velmora"), (Q.search_with_fallback, " ve ")):
+        with pytest.raises(ValueError, match="query"):
+            search(catalog, text)
+        assert search(catalog, " \t").count() == 0

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skidex import jobs
+from skidex.operators import features as FT
 from skidex.operators import graph as GR
 from skidex.operators import imports as I
 from skidex.operators import sketches as K
@@ -155,21 +156,12 @@ def test_late_and_repeated_request_files_count_once(spark):
     assert counts == {(T2, "alp"): 2, (T1, "alp"): 1}
 
 
-def test_misra_gries_bounds(spark):
-    rng = random.Random(7)
-    items = ["hot"] * 3000 + ["warm"] * 400 + [f"c{rng.randint(0, 5000)}" for _ in range(6600)]
-    rng.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "q string").repartition(6)
-    k = 50
-    est = {r.item: r.est_count for r in K.misra_gries(df, "q", k).collect()}
-    truth = {}
-    for x in items:
-        truth[x] = truth.get(x, 0) + 1
-    n = len(items)
-    for item, true in truth.items():
-        e = est.get(item, 0)
-        assert true - n / (k + 1) <= e <= true
-    assert "hot" in est and "warm" in est
+def test_frequent_texts_and_tokens(spark):
+    texts = ["Hot"] * 5 + ["hot "] * 5 + ["warm"] * 2 + [f"c{i}" for i in range(88)] + ["", None]
+    requests = spark.createDataFrame([*enumerate(texts), (0, "Hot")], "request_id long, query_text string")
+    assert {(r["q"], r["est_count"]) for r in K.approx_heavy_queries(requests, 0.015).collect()} == {("hot", 10), ("warm", 2)}
+    postings = spark.createDataFrame([("ski", "a"), ("ski", "b"), ("alp", "a")], "token string, feature_id string")
+    assert [tuple(r) for r in K.approx_token_frequency(postings, 2, 0.5).collect()] == [("ski", 2)]
 
 
 def test_connected_groups_match_union_find(spark):
@@ -230,6 +222,9 @@ def test_geojson_collections_and_export_round_trip(spark):
     G.write_features(G.export_features(catalog), out)
     back = {json.loads(r.value)["properties"]["id"]: json.loads(r.value) for r in spark.read.text(out).collect()}
     assert back["a"]["properties"]["sources"][0]["id"] == 900417
+    scanned = FT.feature_scan(G.read_feature_lines(spark, out)).collect()
+    assert {(r["id"], r["type"], r["name"], r["has_geometry"]) for r in scanned} == {("a", "lift", "Alp", True), ("b", "run", None, True)}
+    assert len({r["line_id"] for r in scanned}) == 2
     assert back["b"]["geometry"] is None and back["b"]["properties"]["name"] is None
     assert set(back["a"]) == {"type", "properties", "geometry"} and back["a"]["type"] == "Feature"
 
@@ -257,7 +252,7 @@ def test_hot_id_and_hot_file_stay_exact(spark):
 
 
 def test_large_collections_are_read_whole_and_truncated_ones_fail(spark):
-    # a made-up collection beyond 128 MB of text
+    # a made-up collection of several blocks on one line
     element = json.dumps({"type": "Feature", "properties": {"id": "x", "name": "n" * 9000}, "geometry": None})
     folder = tempfile.mkdtemp(prefix="collections-")
     with open(os.path.join(folder, "large.geojson"), "w") as fh:
