@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from skidex.llm.tables import load, stored
 from skidex.llm.word_tokens import encoder, tokenizer_file
 
+# Packing often follows other steps in the same workers, so its encoder stays small.
+REMEMBERED = 300_000
 COLUMNS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 BATCH = 20_000
 
@@ -101,7 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
                 for i in range(0, batch.num_rows, 1000):
                     part = batch.slice(i, 1000)
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                           encoder(tokenizer).encode(part.column("text").to_pylist())):
+                                           encoder(tokenizer, REMEMBERED).encode(part.column("text").to_pylist())):
                         start, total = 0, len(ids) // 4
                         for length in cut(total, capacity):
                             crc = zlib.crc32(ids[4 * start:4 * (start + length)])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skidex.llm.links import components
 from skidex.llm.shingles import mixed, shingle_sets
-from skidex.llm.tables import load, small, stored
+from skidex.llm.tables import held, load, small, stored
 
 FREQUENT = 1 << 16  # shingles known by frequency; the others are ordered by hash
 BITMAP = 2048
@@ -120,17 +120,21 @@ def _near_size(size_a: Column, size_b: Column, percent: int) -> Column:
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The (x, y) pairs of nodes that reach the threshold.
 
-    The bitmap first drops pairs whose sets surely differ too much.  Only for the rest are texts read
-    again and whole sets compared.
+    The bitmap first drops pairs whose sets surely differ too much, at first folded to an eighth: most
+    pairs fail there, and little is shuffled for them.  Only for the rest are texts read again and whole
+    sets compared.
     """
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
-
-    differ = F.aggregate(F.zip_with("bits_x", "bits_y", lambda a, b: F.bit_count(a.bitwiseXOR(b)).cast("long")),
-                         F.lit(0).cast("long"), lambda total, n: total + n)
-    # |difference| = |x| + |y| - 2 |common|, and common is at least percent / (100 + percent) of |x| + |y|
-    may = differ * (100 + percent) <= (F.col("size_x") + F.col("size_y")) * (100 - percent)
-    left = stored(pairs.join(side("x"), "x").join(side("y"), "y").where(may).select("x", "y", "size_x", "size_y"), "join-pairs")
+    def alike(found: DataFrame, words: int) -> DataFrame:
+        fold = [functools.reduce(Column.bitwiseXOR, [F.get("bits", F.lit(at)) for at in range(i, BITMAP // 64, words)]) for i in range(words)]
+        for name in ("x", "y"):
+            own = nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), *[b.alias(f"{name}{i}") for i, b in enumerate(fold)])
+            found = found.join(own, name)
+        differ = sum(F.bit_count(F.col(f"x{i}").bitwiseXOR(F.col(f"y{i}"))) for i in range(words))
+        # |difference| = |x| + |y| - 2 |common|, and common is at least percent / (100 + percent) of |x| + |y|
+        may = differ * (100 + percent) <= (F.col("size_x") + F.col("size_y")) * (100 - percent)
+        return stored(found.where(may).select("x", "y", "size_x", "size_y"), "join-pairs")
+
+    left = alike(alike(pairs, BITMAP // 512).select("x", "y"), BITMAP // 64)
     wanted = left.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(nodes, "node")
     wanted = stored(wanted.select("node", "source", "size", "a", "b"), "join-nodes")
     sources = wanted.select(F.col("source.doc_id").alias("_id"), F.col("source.text_hash").alias("_hash"))
@@ -149,10 +153,15 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, perc
 
     sets = (texts.select("text").mapInArrow(whole, "size long, a long, b long, items array<long>")
             .dropDuplicates(["size", "a", "b"]).join(wanted.drop("source"), ["size", "a", "b"]))
-    sets = stored(sets.select("node", "items"), "join-sets")
     common = F.size(F.array_intersect("items_x", "items_y"))
-    return (left.join(sets.toDF("x", "items_x"), "x").join(sets.toDF("y", "items_y"), "y")
-            .where(_alike(common, F.col("size_x"), F.col("size_y"), percent)).select("x", "y"))
+    found = []
+    with held(sets.select("node", "items"), "join-items") as sets:
+        # a slice of the pairs at a time, as whole sets travel with them
+        for part in range(SLICES):
+            some = left.where(F.pmod(F.xxhash64("x"), F.lit(SLICES)) == part)
+            pairs = some.join(sets.toDF("x", "items_x"), "x").join(sets.toDF("y", "items_y"), "y")
+            found.append(stored(pairs.where(_alike(common, F.col("size_x"), F.col("size_y"), percent)).select("x", "y"), "join-links"))
+    return functools.reduce(DataFrame.union, found)
 
 
 def across(entries: DataFrame, percent: int) -> DataFrame:
@@ -250,7 +259,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
               .union(entries.select("head", "node")).where("p != q")
               .select(F.least("p", "q").alias("x"), F.greatest("p", "q").alias("y")).distinct())
     tested = stored(tested, "join-tested")
-    links = stored(verify(tested, nodes, docs, width, percent), "join-links")
+    links = verify(tested, nodes, docs, width, percent)
 
     # what is left: nodes behind one shingle that are still in different components
     labels = components(links)
@@ -258,7 +267,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     open_entries = labelled.join(apart.select("shingle"), "shingle").join(nodes.select("node", "bits"), "node")
     more = across(open_entries, percent).join(tested, ["x", "y"], "left_anti")
-    links = links.union(stored(verify(more, nodes, docs, width, percent), "join-links"))
+    links = links.union(verify(more, nodes, docs, width, percent))
 
     label = F.coalesce("label", "node")
     placed = nodes.select("node", "doc_id", *digest).join(components(links), "node", "left").withColumn("label", label)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,7 +25,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read finished files, so losing an executor never recomputes (or renumbers) them.
     Nothing reads the write's shuffle files again, so Spark removes them at its end.
     """
-    path = work_dir(df.sparkSession, name)
+    return _stored(df, work_dir(df.sparkSession, name))
+
+
+@contextlib.contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a table that only the steps inside the ``with`` block read: its folder goes at the end."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    try:
+        yield _stored(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     conf = df.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")

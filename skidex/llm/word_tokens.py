@@ -87,10 +87,10 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """This worker's encoder, kept between tasks."""
+def encoder(path: str, max_words: int = 1_000_000) -> WordEncoder:
+    """This worker's encoder, kept between tasks.  It takes some 200 MB for a million words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, max_words)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
