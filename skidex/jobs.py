@@ -111,15 +111,22 @@ def snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current(result.features).select(*OUT_COLUMNS)
 
 
-def _winner_payloads(lines: DataFrame, files: DataFrame, import_id: str) -> DataFrame:
-    """Winning element of each id with its properties (links need nothing derived)."""
-    winners = I.import_winners(lines, files, import_id, payload=["doc"])
-    return winners.select("id", FT.props_of(F.col("doc")).alias("props"))
+def _winner_links(lines: DataFrame, files: DataFrame, import_id: str) -> tuple[DataFrame, DataFrame]:
+    """Ids of an import's winning elements, and their distinct links.
+
+    The links are taken out of each element before the versions of an id meet, so neither properties
+    nor geometry are shuffled.  The winners are written, as both results read them.
+    """
+    valid = I.valid_import_features(lines, files, import_id).withColumn("sources", FT.source_entries(F.col("props")))
+    path = S.work_dir(lines.sparkSession, "winner-links")
+    I.last_write_wins(valid, ["file_order", "file_pos"], ["sources"]).select("id", "sources").write.parquet(path)
+    stored = lines.sparkSession.read.parquet(path)
+    return stored.select("id"), stored.select(F.col("id").alias("feature_id"), F.inline("sources")).distinct()
 
 
 def snapshot_import_links(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, files, import_id = _import(spark, data_dir)
-    return Y.winner_links(_winner_payloads(lines, files, import_id)).select(*C.LINK_COLUMNS)
+    return _winner_links(lines, files, import_id)[1].select(*C.LINK_COLUMNS)
 
 
 def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +138,8 @@ def feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_refs_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, files, import_id = _import(spark, data_dir)
-    winners = _winner_payloads(lines, files, import_id)
-    return Y.replace_links(TB.catalog_links(spark, data_dir), winners.select("id"), Y.winner_links(winners))
+    ids, links = _winner_links(lines, files, import_id)
+    return Y.replace_links(TB.catalog_links(spark, data_dir), ids, links)
 
 
 def purge_stale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +169,7 @@ def catalog_startup_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _generation(spark: SparkSession, data_dir: str, which: str = ""):
     """Features and links that a refresh from an import publishes (``which`` may be ``next_``)."""
     lines, files = TB.load(spark, data_dir, f"{which}feature_lines"), TB.load(spark, data_dir, f"{which}feature_files")
-    winners = _winner_payloads(lines, files, I.resolve_import_id(files))
-    path = S.work_dir(spark, "generation")
-    winners.select("id", FT.source_entries(F.col("props")).alias("sources")).write.parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select("id"), stored.select(F.col("id").alias("feature_id"), F.inline("sources")).distinct()
+    return _winner_links(lines, files, I.resolve_import_id(files))
 
 
 def import_generation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
