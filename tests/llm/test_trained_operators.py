@@ -1,5 +1,7 @@
 """Models against labels that they did not learn from, and graph search against brute force."""
 
+import re
+
 import numpy as np
 
 from skidex.llm import page_text, toxicity, vector_graph
@@ -28,6 +30,40 @@ def test_main_text_of_other_layouts(spark):
                      "Only words, no element.", "Some bold and linked words."]
 
 
+def test_main_text_under_names_that_training_lacks(spark):
+    """Lists, tables, code and captions stay; furniture goes, whatever it is called."""
+    vocabulary, trees = page_text.train(load(spark, data_dir("sf0.01"), "pages"))
+    # made-up pages
+    path = "The old path climbs above the valley and reaches the hut after two hours. Take warm clothes, for the ridge is cold."
+    snow = "Snow may lie in the upper bowl until June, and the last metres are steep. Ropes are fixed there, but bring a helmet."
+    pages = [
+        (f"<nav><a href=/>Home</a></nav><article><h1>Packing</h1><p>{path}</p><ul><li>rope</li><li>helmet</li></ul><p>{snow}</p></article>"
+         "<footer>© 2024 Alp</footer>", ["Packing", path, "rope", "helmet", snow]),
+        (f"<div class=k1><p>{path}</p><p>{snow}</p></div><div class=k2>Copyright 2024 Example Ltd</div>", [path, snow]),
+        (f"<main><h1>Lifts</h1><p>{path}</p><table><tr><th>Lift</th><th>Opens</th></tr><tr><td>North</td><td>8:30</td></tr></table></main>",
+         ["Lifts", path, "Lift", "Opens", "North", "8:30"]),
+        (f"<div class=zz><a href=/>Home</a> <a href=/b>Blog</a></div><div class=yy><h1>Code</h1><p>{path}</p><pre>x = 1</pre><figure><img src=a>"
+         f"<figcaption>The hut</figcaption></figure><p>{snow}</p></div><div class=ww>We use cookies. <button>OK</button></div>",
+         ["Code", path, "x = 1", "The hut", snow]),
+        (f"<div class=inhalt><h1>Hut</h1><p>{path}</p><p>{snow}</p><p>All rights reserved.</p></div>"
+         "<div class=zuschriften><h3>3 Kommentare</h3><p>I was there last year.</p><p>Me too!</p></div>", ["Hut", path, snow, "All rights reserved."]),
+    ]
+    rows = spark.createDataFrame([(i, "u", f"<body>{source}</body>") for i, (source, _) in enumerate(pages)], "page_id long, url string, html string")
+    found = page_text.with_main_text(rows.union(rows), vocabulary, trees).orderBy("page_id").collect()
+    assert [r["text"] for r in found[::2]] == [r["text"] for r in found[1::2]] == ["\n\n".join(blocks) for _, blocks in pages]
+    assert page_text.with_main_text(rows.limit(0), vocabulary, trees).count() == 0
+
+
+def test_main_text_equals_the_articles(spark):
+    """The given pages mark their main text with one element, which a plain pattern finds."""
+    folder = data_dir("sf0.01")
+    found = {r["page_id"]: r["text"] for r in page_text.main_texts(spark, folder).collect()}
+    for row in load(spark, folder, "pages").collect():
+        article = re.search(r"<article>(.*?)(?:</article>|<footer>|$)", row["html"] or "", re.S)
+        blocks = [text for _, text in page_text.Page(article[1]).blocks] if article else []
+        assert found[row["page_id"]] == "\n\n".join(blocks)
+
+
 def test_trees_learn_a_conjunction():
     x = np.random.default_rng(0).random((2000, 4))
     y = ((x[:, 0] > 0.5) & (x[:, 2] < 0.3)).astype(float)
