@@ -107,7 +107,8 @@ def test_stream_import_restarts_and_replays(spark):
         rows = [(i * 10 + p, name, p, d, arrived) for p, d in enumerate(docs)]
         spark.createDataFrame(rows, SI.DROP_SCHEMA).coalesce(1).write.mode("append").parquet(drop)
         if i in (1, 2):
-            SI.start(spark, drop, state, "stream-1", T2).awaitTermination()
+            SI.start(spark, drop, state, "stream-1", T2, fold_every=2).awaitTermination()
+    assert os.path.exists(f"{state}/folded")
     features, links = SI.read_state(spark, state, base, base_links)
     rows = {r.id: r for r in features.collect()}
     assert rows["a"].name == "A2" and rows["b"].name == "B3" and rows["old"].name == "Old"
@@ -133,6 +134,35 @@ def test_stream_import_ignores_how_files_were_grouped(spark):
         assert [r["source_id"] for r in found.collect()] == ["way/2"]
 
 
+def test_folding_the_stream_log_changes_no_state(spark):
+    # made-up arrivals: "a" is written by every batch, the last file brings an older version of "b"
+    base = spark.createDataFrame([("old", "lift", "Old", ["old"], "{}", json.dumps({"id": "old", "name": "Old"}), 0.0,
+                                   "imp-0", T1, T1)], CATALOG_SCHEMA)
+    base_links = spark.createDataFrame([("old", "openstreetmap", "way/9"), ("a", "openstreetmap", "way/0")], LINK_SCHEMA)
+    batches = [[(n, f"f{n}", 0, feature("a", f"A{n}", sources=[("openstreetmap", f"way/{n}")]), T1 + dt.timedelta(hours=n))] for n in range(5)]
+    batches[1].append((11, "f1", 1, feature("b", "B", sources=[("trailatlas.org", 7)]), T2))
+    batches[4].append((14, "f4", 1, feature("b", "older B", sources=[("trailatlas.org", 6)]), T1))
+    plain, folded = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+
+    def state(root):
+        features, links = SI.read_state(spark, root, base, base_links)
+        return sorted(map(str, features.collect())), sorted(map(tuple, links.collect()))
+
+    assert SI.fold(spark, folded) is None
+    for n, rows in enumerate(batches):
+        for root in (plain, folded):
+            SI.apply_batch(spark.createDataFrame(rows, SI.DROP_SCHEMA), n, root, "stream-1", T2 + dt.timedelta(hours=n))
+        if n in (2, 4):
+            assert SI.fold(spark, folded) == n - 1 and SI.fold(spark, folded) is None
+            assert state(folded) == state(plain)
+    assert state(folded)[1] == [("a", "openstreetmap", "way/4"), ("b", "trailatlas.org", "7"), ("old", "openstreetmap", "way/9")]
+    # a replay of the newest batch changes nothing, and batches that were folded are no longer read
+    SI.apply_batch(spark.createDataFrame(batches[4], SI.DROP_SCHEMA), 4, folded, "stream-1", T2 + dt.timedelta(hours=4))
+    assert state(folded) == state(plain)
+    read = SI.read_state(spark, folded, base, base_links)[0].inputFiles()
+    assert {n for n in range(5) if any(f"/log/batch_id={n}/" in name for name in read)} == {4}
+
+
 def test_an_unreadable_stream_log_is_an_error(spark):
     state = tempfile.mkdtemp(prefix="stream-")
     base, links = spark.createDataFrame([], CATALOG_SCHEMA), spark.createDataFrame([], LINK_SCHEMA)
