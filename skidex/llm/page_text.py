@@ -245,10 +245,12 @@ def labelled_page(rng: np.random.Generator, paragraphs: list[str]) -> str:
 def train(pages: DataFrame, rows: int = 300, made: int = 2500) -> tuple[dict[str, int], list]:
     """Token vocabulary and trees, from paragraphs of at most ``rows`` pages (texts cut to 1,000
     characters each), whatever the size of the table."""
-    # the pages are chosen first, so the pattern runs over the chosen ones only
-    sample = (pages.where(F.col("html").contains("<p>")).select(F.xxhash64("page_id", "url", F.length("html")).alias("key"), "html")
-              .orderBy("key").limit(rows)
-              .select(F.slice(F.regexp_extract_all("html", F.lit(r"(?s)<p>([^<]{3,1000})"), F.lit(1)), 1, 20).alias("texts")).collect())
+    # pages are chosen by id and URL alone, so only their paragraphs travel; copies of a page count once
+    keyed = pages.withColumn("_key", F.xxhash64("page_id", "url"))
+    chosen = [row["_key"] for row in keyed.select("_key").distinct().orderBy("_key").limit(rows).collect()]
+    texts = F.slice(F.regexp_extract_all("html", F.lit(r"(?s)<p>([^<]{3,1000})"), F.lit(1)), 1, 20)
+    sample = (keyed.where(F.col("_key").isin(chosen) & F.col("html").isNotNull()).select("_key", texts.alias("texts"))
+              .groupBy("_key").agg(F.min("texts").alias("texts")).orderBy("_key").collect())
     return fit([text for row in sample for text in row["texts"]], made)
 
 
