@@ -1,5 +1,6 @@
 """Search tiers on made-up features checked against a brute-force Python statement."""
 
+import json
 import re
 
 import pytest
@@ -50,3 +51,31 @@ def test_single_searches_refuse_texts_of_the_other_length(spark):
         with pytest.raises(ValueError, match="query"):
             search(catalog, text)
         assert search(catalog, " \t").count() == 0
+
+
+SCHEMA = ("id string, type string, searchable_text string, tokens array<string>, geometry_json string, properties_json string, "
+          "rank double, import_id string, created_at timestamp, updated_at timestamp")
+
+
+def test_best_answers_are_the_best_of_all_matches(spark):
+    texts = [*TEXTS, "red untal", "red unt", "Bored  Untal", "unt red", "red xunt", "velmora", "Ve", "Alpha Velmora", "dorf"]
+    kinds = ["run", "lift", "skiArea"]
+    rows = [(f"id{i:03d}", kinds[(i // 7) % 3], t, None, "{}", json.dumps({"name": t if i % 2 else t[:4]}), i % 5 / 3, "imp", None, None)
+            for i, t in enumerate(texts * 4)]
+    catalog = spark.createDataFrame(rows, SCHEMA)
+    asked = [*QUERIES, "red unt", "red  unt", "ed unt", "ored", "d%unt", "elm", "velmora", "e", "r_d", "dorf", "nt r", "%a b"]
+    queries = Q.queries_from_texts(spark.createDataFrame([(q,) for q in asked], "q string")).persist()
+    every = Q.scored(Q.matched_pairs(queries, C.searchable(catalog)))
+    for k in (1, 3):
+        expected = {(r.q, r.position, r.feature_id, r.score) for r in Q.top_k(every, "q", k).collect()}
+        assert {(r.q, r.position, r.feature_id, r.score) for r in Q.answers_from(queries, catalog, k=k).collect()} == expected
+    assert {"red  unt", "d%unt", "elm", "%%%"} & {q for q, *_ in expected}
+
+
+def test_hopeless_matches_are_never_paired(spark):
+    kinds = ["skiArea"] * 12 + ["run"] * 300
+    rows = [(f"id{i:03d}", kind, "Alpine Alps", None, "{}", "{}", 0.0, "imp", None, None) for i, kind in enumerate(kinds)]
+    features = C.searchable(spark.createDataFrame(rows, SCHEMA))
+    queries = Q.queries_from_texts(spark.createDataFrame([("alp",), ("pin",)], "q string"))
+    pairs = Q.promising_pairs(queries, features, 10).groupBy("q").count().collect()
+    assert {tuple(row) for row in pairs} == {("alp", 12), ("pin", 12)}
