@@ -7,6 +7,7 @@ import pytest
 
 from skidex.operators import catalog as C
 from skidex.operators import search as Q
+from skidex.operators.reports import search_zero_results
 from tests.conftest import data_dir
 
 TEXTS = ["Ab", "ab", "x", "", "Velmora-Dorf Alp", "50% Hang", "a_b gate", "A-b", "back\\slash run",
@@ -79,3 +80,14 @@ def test_hopeless_matches_are_never_paired(spark):
     queries = Q.queries_from_texts(spark.createDataFrame([("alp",), ("pin",)], "q string"))
     pairs = Q.promising_pairs(queries, features, 10).groupBy("q").count().collect()
     assert {tuple(row) for row in pairs} == {("alp", 12), ("pin", 12)}
+
+
+def test_fruitless_texts_are_found_without_pairing_all_matches(spark, monkeypatch):
+    def refuse(*_args, **_kwargs):
+        raise AssertionError("all matches were paired")
+
+    monkeypatch.setattr(Q, "matched_pairs", refuse)
+    catalog = spark.createDataFrame([("a", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None)], SCHEMA)
+    requests = spark.createDataFrame([(1, "Old"), (2, "ear"), (3, "zzz"), (4, " ZZZ"), (4, " ZZZ"), (5, " "), (6, "ea")],
+                                     "request_id long, query_text string")
+    assert {tuple(row) for row in search_zero_results(requests, catalog).collect()} == {("zzz", 2), ("ea", 1)}
