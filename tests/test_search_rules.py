@@ -7,6 +7,7 @@ import pytest
 
 from skidex.operators import catalog as C
 from skidex.operators import search as Q
+from skidex.operators.index import build_and_write
 from skidex.operators.reports import search_zero_results
 from tests.conftest import data_dir
 
@@ -82,6 +83,23 @@ def test_hopeless_matches_are_never_paired(spark):
     assert {tuple(row) for row in pairs} == {("alp", 12), ("pin", 12)}
 
 
+def test_fitting_names_rule_out_the_others(spark):
+    rows = [(f"id{i:03d}", "lift", "Alpine Alps", None, "{}", '{"name": "Alpine"}' if i < 12 else "{}", 0.0, "imp", None, None) for i in range(300)]
+    features = C.searchable(spark.createDataFrame(rows, SCHEMA))
+    queries = Q.queries_from_texts(spark.createDataFrame([("alp",), ("pin",)], "q string"))
+    pairs = Q.promising_pairs(queries, features, 10).groupBy("q").count().collect()
+    assert {tuple(row) for row in pairs} == {("alp", 12), ("pin", 12)}
+
+
+def test_ranked_searches_need_no_postings(spark, tmp_path):
+    catalog = spark.createDataFrame([("a", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None)], SCHEMA)
+    index = build_and_write(catalog, str(tmp_path / "index"))
+    queries = Q.queries_from_texts(spark.createDataFrame([("gear",)], "q string"))
+    assert [r.feature_id for r in Q.answers_from(queries, catalog, index).collect()] == ["a"]
+    assert [path.name for path in (tmp_path / "index").iterdir()] == ["features"]
+    assert {r.token for r in index.tokens.collect()} == {"old", "gear"}
+
+
 def test_fruitless_texts_are_found_without_pairing_all_matches(spark, monkeypatch):
     def refuse(*_args, **_kwargs):
         raise AssertionError("all matches were paired")
