@@ -8,6 +8,8 @@ import pytest
 from skidex.operators import catalog as C
 from skidex.operators import search as Q
 from skidex.operators.index import build_and_write
+from skidex.operators.postings import (token_postings_build, token_postings_search, trigram_postings_build,
+                                       trigram_postings_search)
 from skidex.operators.reports import search_zero_results
 from tests.conftest import data_dir
 
@@ -91,6 +93,28 @@ def test_fitting_names_rule_out_the_others(spark):
     assert {tuple(row) for row in pairs} == {("alp", 12), ("pin", 12)}
 
 
+@pytest.mark.parametrize("search", [
+    lambda requests, catalog: token_postings_search(requests, catalog, token_postings_build(catalog)),
+])
+def test_matches_are_not_shuffled(spark, search):
+    catalog = spark.createDataFrame([(f"id{i}", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None) for i in range(50)], SCHEMA)
+    requests = spark.createDataFrame([(i, "gear" if i % 2 else "ear") for i in range(200)], "request_id long, query_text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = search(requests, catalog)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() in (5000, 10000)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # what stands above the join of queries and features works on matches
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+    assert "SortMergeJoin [key" in plan and plan.index("SortMergeJoin [key") == plan.index("SortMergeJoin")
+
+
 def test_ranked_searches_need_no_postings(spark, tmp_path):
     catalog = spark.createDataFrame([("a", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None)], SCHEMA)
     index = build_and_write(catalog, str(tmp_path / "index"))
