@@ -99,6 +99,7 @@ def test_fitting_names_rule_out_the_others(spark):
     Q.fallback_only,
     Q.prefix_match,
     Q.relevance_score,
+    Q.substring_match,
 ])
 def test_matches_are_not_shuffled(spark, search):
     catalog = spark.createDataFrame([(f"id{i}", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None) for i in range(50)], SCHEMA)
