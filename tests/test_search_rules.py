@@ -101,6 +101,7 @@ def test_fitting_names_rule_out_the_others(spark):
     Q.relevance_score,
     Q.substring_match,
     Q.tier_union,
+    Q.name_scores,
 ])
 def test_matches_are_not_shuffled(spark, search):
     catalog = spark.createDataFrame([(f"id{i}", "run", "Old Gear", None, "{}", "{}", 0.0, "imp", None, None) for i in range(50)], SCHEMA)
