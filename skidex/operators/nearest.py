@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skidex.functions import json as J
-from skidex.session import checkpoint_root
+from skidex.session import stored
 
 EARTH_RADIUS_KM = 6371.0088
 NUMBER = r"-?[0-9][0-9.eE+-]*"
@@ -34,20 +34,28 @@ def positions(geometry_json: Column) -> Column:
 
 
 def points(features: DataFrame) -> DataFrame:
-    """(id, x, y, z, i, j, k): each position on the unit sphere and its finest cube."""
-    flat = features.select("id", F.explode(positions(F.col("geometry_json"))).alias("p"))
+    """Each position on the unit sphere (x, y, z) and its finest cube (i, j, k), with the features' other columns."""
+    keep = [c for c in features.columns if c != "geometry_json"]
+    flat = features.select(*keep, F.explode(positions(F.col("geometry_json"))).alias("p"))
     lon, lat = F.radians("p.lon"), F.radians("p.lat")
-    space = flat.select("id", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    space = flat.select(*keep, (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
     cube = [F.least(F.floor((F.col(c) + 1) * 2 ** (BITS - 1)), F.lit(2 ** BITS - 1)).cast("long").alias(n) for c, n in zip("xyz", "ijk")]
     return space.select("*", *cube)
 
 
-def cubes(found: DataFrame, shift: int, *keep: str) -> DataFrame:
-    """The occupied cubes of a level, each with the cube of the level above."""
-    def at(bits: int) -> Column:
-        return F.struct(*[F.shiftright(c, bits).alias(c) for c in "ijk"])
+def cube(shift: int) -> Column:
+    """The cube (i, j, k) of a level as one number."""
+    i, j, k = [F.shiftright(c, shift) for c in "ijk"]
+    return F.shiftleft(i, 2 * BITS).bitwiseOR(F.shiftleft(j, BITS)).bitwiseOR(k)
 
-    return found.select(*keep, at(shift + STEP).alias("outer"), at(shift).alias("cube")).distinct()
+
+def centre(number: str, width: float) -> list[Column]:
+    """The middle of a numbered cube on the axes x, y and z."""
+    return [(F.shiftright(number, bits).bitwiseAND(F.lit(2 ** BITS - 1)) + 0.5) * width - 1 for bits in (2 * BITS, BITS, 0)]
+
+
+def apart(a: list[Column], b: list[Column]) -> Column:
+    return F.sqrt(sum((p - q) ** 2 for p, q in zip(a, b)))
 
 
 def nearest(subjects: DataFrame, areas: DataFrame) -> DataFrame:
@@ -56,29 +64,34 @@ def nearest(subjects: DataFrame, areas: DataFrame) -> DataFrame:
     The distance is the least great-circle distance between a position of the subject and one of an
     area.  Distances within a micrometre are ties, which go to the lowest area id.  Nothing is returned
     if no area has a position.
+
+    Pairs of cubes are what is shuffled most, so a pair is four numbers: the subject's, both cubes' and
+    the most that the subject's distance can be.
     """
-    checkpoint_root(subjects.sparkSession)
-    own = points(subjects).distinct().checkpoint()
+    own = stored(points(subjects.withColumn("n", F.monotonically_increasing_id())), "subject-positions")
     # areas that share a position tie there, so it stands for the lowest of them
-    others = points(areas).groupBy("x", "y", "z", "i", "j", "k").agg(F.min("id").alias("area_id")).checkpoint()
-    top = F.struct(*[F.lit(0).cast("long").alias(c) for c in "ijk"])
-    pairs = own.select("id").distinct().select("id", top.alias("own"), top.alias("other"))
+    others = stored(points(areas).groupBy("x", "y", "z", "i", "j", "k").agg(F.min("id").alias("area_id")), "area-positions")
+    pairs = own.select("n").distinct().select("n", F.lit(0).cast("long").alias("own"), F.lit(0).cast("long").alias("other"), F.lit(2 + ROUNDING).alias("most"))
     for shift in range(BITS - STEP, -1, -STEP):
         width = 2.0 ** (shift + 1 - BITS)
-        inner = (pairs.join(cubes(own, shift, "id").toDF("id", "own", "own_cube"), ["id", "own"])
-                 .join(cubes(others, shift).toDF("other", "other_cube"), "other"))
-        centres = F.sqrt(sum((F.col(f"own_cube.{c}") - F.col(f"other_cube.{c}")) ** 2 for c in "ijk")) * width
-        reach = math.sqrt(3) * width + ROUNDING  # both points may lie in corners of their cubes
-        most = F.min(centres + reach).over(Window.partitionBy("id"))
-        pairs = (inner.select("id", "own_cube", "other_cube", (centres - reach).alias("least"), most.alias("most"))
-                 .where("least <= most").select("id", F.col("own_cube").alias("own"), F.col("other_cube").alias("other")))
-    finest = F.struct("i", "j", "k")
-    ends = (pairs.join(own.select("id", finest.alias("own"), F.struct("x", "y", "z").alias("a")), ["id", "own"])
-            .join(others.select("area_id", finest.alias("other"), F.struct("x", "y", "z").alias("b")), "other"))
-    chord = F.sqrt(sum((F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in "xyz"))
+        half = math.sqrt(3) / 2 * width + ROUNDING  # from the middle of a cube to its corners
+        inside = own.select("n", cube(shift + STEP).alias("own"), cube(shift).alias("own_cube")).distinct()
+        # one position in each cube of the areas bounds the distance from above
+        around = (others.groupBy(cube(shift + STEP).alias("other"), cube(shift).alias("other_cube"))
+                  .agg(F.min(F.struct("x", "y", "z")).alias("at")))
+        middle = centre("own_cube", width)
+        least = apart(middle, centre("other_cube", width)) - 2 * half
+        reached = apart(middle, [F.col(f"at.{c}") for c in "xyz"]) + half
+        inner = (pairs.join(inside, ["n", "own"]).join(around, "other").where(least <= F.col("most"))
+                 .select("n", "own_cube", "other_cube", F.least("most", reached).alias("most")))
+        pairs = (inner.withColumn("most", F.min("most").over(Window.partitionBy("n"))).where(least <= F.col("most"))
+                 .select("n", F.col("own_cube").alias("own"), F.col("other_cube").alias("other"), "most"))
+    ends = (pairs.drop("most").join(own.select("n", cube(0).alias("own"), F.struct("x", "y", "z").alias("a")), ["n", "own"])
+            .join(others.select("area_id", cube(0).alias("other"), F.struct("x", "y", "z").alias("b")), "other"))
+    chord = apart([F.col(f"a.{c}") for c in "xyz"], [F.col(f"b.{c}") for c in "xyz"])
     distance = F.round(2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0))), 9)
-    return (ends.groupBy("id", "area_id").agg(F.min(distance).alias("distance_km"))
-            .groupBy("id").agg(F.min(F.struct("distance_km", "area_id")).alias("best"))
+    best = ends.groupBy("n").agg(F.min(F.struct(distance.alias("distance_km"), "area_id")).alias("best"))
+    return (own.select("n", "id").distinct().join(best, "n").groupBy("id").agg(F.min("best").alias("best"))
             .select("id", "best.area_id", "best.distance_km"))
 
 

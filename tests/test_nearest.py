@@ -88,3 +88,14 @@ def test_random_positions_equal_comparing_all(spark):
 def test_catalog_equals_comparing_all(spark):
     catalog = spark.read.parquet(data_dir("sf0.01") + "/catalog_features.parquet").select("id", "type", "geometry_json", "properties_json")
     check(jobs.nearest_ski_area(spark, data_dir("sf0.01")).collect(), plain([tuple(r) for r in catalog.collect()]))
+
+
+def test_a_cube_is_one_number_near_its_positions(spark):
+    places = [point(0, 0), point(180, 0), point(-179.99, 12.5), point(7.65, 46.01), point(0, 90), point(33, -90)]
+    found = nearest.points(spark.createDataFrame([(str(i), p) for i, p in enumerate(places)], "id string, geometry_json string"))
+    for shift in (0, 2, nearest.BITS - nearest.STEP):
+        width = 2.0 ** (shift + 1 - nearest.BITS)
+        numbered = found.select("x", "y", "z", nearest.cube(shift).alias("cube"))
+        assert dict(numbered.dtypes)["cube"] == "bigint"
+        for row in numbered.select("x", "y", "z", *nearest.centre("cube", width)).collect():
+            assert all(abs(a - b) <= width / 2 + nearest.ROUNDING for a, b in zip(row[:3], row[3:]))
