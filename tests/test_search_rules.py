@@ -131,6 +131,15 @@ def test_ranked_searches_need_no_postings(spark, tmp_path):
     assert {r.token for r in index.tokens.collect()} == {"old", "gear"}
 
 
+def test_texts_that_share_a_piece_share_its_words(spark):
+    features = spark.createDataFrame([(f"gear{i}", f"id{i}", "run", 1.0 * i) for i in range(30)], "word string, feature_id string, type string, rank double")
+    pieces = spark.createDataFrame([(f"gea x{i}", ["gea"], False, "gea") for i in range(40)] + [("no", ["no"], True, "no")],
+                                   "q string, check array<string>, certain boolean, piece string")
+    rarest, links = Q.rarest_pieces(pieces, features, False)
+    assert {(r.q, r.piece) for r in rarest.collect()} == {(f"gea x{i}", "gea") for i in range(40)}
+    assert sorted(tuple(r) for r in links.collect()) == sorted(("gea", f"gear{i}", 1, 10.0 + i) for i in range(30))
+
+
 def test_fruitless_texts_are_found_without_pairing_all_matches(spark, monkeypatch):
     def refuse(*_args, **_kwargs):
         raise AssertionError("all matches were paired")
