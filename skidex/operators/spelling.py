@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skidex.functions import text as T
 from skidex.operators.search import PREFIX_KEY_CHARS
+from skidex.session import stored
 
 # Deletions stay within so many characters; words within n edits also have beginnings within n deletions each.
 BEGINNING = 8
@@ -38,7 +39,7 @@ def unknown_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     # a token has a key for each length that a word's key can have
     starts = F.transform(F.sequence(F.lit(1), F.least(F.char_length("token"), F.lit(PREFIX_KEY_CHARS))), lambda i: F.substring("token", F.lit(1), i))
     keyed = vocabulary.where("token != ''").select("token", F.explode(starts).alias("key"))
-    return words.join(keyed, (F.substring("word", 1, PREFIX_KEY_CHARS) == F.col("key")) & F.col("token").startswith(F.col("word")), "left_anti")
+    return words.join(keyed.hint("merge"), (F.substring("word", 1, PREFIX_KEY_CHARS) == F.col("key")) & F.col("token").startswith(F.col("word")), "left_anti")
 
 
 def closest_tokens(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def closest_tokens(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
                                                                                   .otherwise(rests(F.col("word"), 1))).alias("rest"))
     known = vocabulary.select("token", "n_features", F.explode(rests(F.col("token"), MOST_EDITS)).alias("rest"))
     near = F.abs(F.char_length("word") - F.char_length("token")) <= F.col("edits")
-    met = asked.join(known, "rest").where(near).select("word", "token", "n_features", "edits").distinct()
+    # a token has many rests, so they are many times larger than the vocabulary that Spark would judge them by
+    met = asked.join(known.hint("merge"), "rest").where(near).select("word", "token", "n_features", "edits").distinct()
     measured = met.withColumn("distance", F.levenshtein("word", "token")).where("distance <= edits")
     best = F.min(F.struct("distance", (-F.col("n_features")).alias("rare"), "token"))
     return (measured.groupBy("word").agg(best.alias("best"))
@@ -66,6 +68,6 @@ def spelling_suggestions(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     ``texts`` has (q, n_requests) of searches without results, ``vocabulary`` (token, n_features).
     """
-    words = unknown_words(texts, vocabulary)
+    words = stored(unknown_words(texts, vocabulary), "unknown-words")
     return (words.join(closest_tokens(words.select("word"), vocabulary), "word", "left")
             .select("word", "suggestion", "distance", "n_features", "n_requests"))

@@ -48,3 +48,14 @@ def test_job_equals_comparing_all(spark):
     vocabulary = {r["token"]: r["n_features"] for r in jobs.token_document_frequency(spark, folder).collect()}
     found = jobs.search_spelling_suggestions(spark, folder).collect()
     assert found and {r["word"]: (r["suggestion"], r["distance"], r["n_features"]) for r in found} == plain([r["word"] for r in found], vocabulary)
+
+
+def test_the_vocabulary_is_never_broadcast(spark):
+    words = spark.createDataFrame([("velmira",), ("gaer",)], "word string")
+    vocabulary = spark.createDataFrame([("velmora", 3), ("gear", 2)], "token string, n_features long")
+    found = spelling.closest_tokens(words, vocabulary)
+    assert {tuple(r) for r in found.collect()} == {("velmira", "velmora", 1, 3)}
+    unknown = spelling.unknown_words(words.select(words.word.alias("q")).selectExpr("q", "1L as n_requests"), vocabulary)
+    assert unknown.count() == 2
+    for frame in (found, unknown):
+        assert "BroadcastHashJoin" not in frame._jdf.queryExecution().executedPlan().toString()
